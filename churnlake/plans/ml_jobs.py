@@ -19,6 +19,28 @@ from churnlake.sources.layers import read_table, write_parquet
 from churnlake.workspace import job_root
 
 
+TRAINING_FRAME_SQL = """
+SELECT CASE WHEN isnan(age::DOUBLE) THEN NULL ELSE age::DOUBLE END AS age,
+       CASE WHEN isnan(annual_income_usd) THEN NULL ELSE annual_income_usd END AS annual_income_usd,
+       CASE WHEN isnan(total_orders::DOUBLE) THEN NULL ELSE total_orders::DOUBLE END AS total_orders,
+       CASE WHEN isnan(avg_order_value) THEN NULL ELSE avg_order_value END AS avg_order_value,
+       country, gender, churn::INTEGER AS churn
+FROM customer_versions WHERE churn IS NOT NULL
+"""
+
+MEDIAN_FILLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, median(CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END) AS fill "
+    f"FROM customer_versions WHERE churn IS NOT NULL"
+    for c in NUMERIC_FEATURES
+)
+
+MODE_FILLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, (SELECT {c} FROM customer_versions WHERE churn IS NOT NULL AND {c} IS NOT NULL "
+    f"GROUP BY {c} ORDER BY count(*) DESC, {c} ASC LIMIT 1) AS fill"
+    for c in CATEGORICAL_FEATURES
+)
+
+
 def training_frame(spark: SparkSession, tables: str) -> DataFrame:
     """The labelled churn training frame of silver."""
     return frame_of(silver(spark, tables))

@@ -15,6 +15,83 @@ from churnlake.schemas import SILVER, SILVER_COLUMNS
 from churnlake.sources.layers import read_table, write_json
 from churnlake.workspace import job_root
 
+# Reference SQL (DuckDB) of the KPI measures; NaN is a value, so a NaN makes its mean NaN.
+_KPI_SELECT = """
+  count(*)::BIGINT AS rows_total,
+  count(DISTINCT customer_id)::BIGINT AS customers_distinct,
+  sum(CASE WHEN churn = 1 THEN 1 ELSE 0 END)::BIGINT AS churned_customers,
+  avg(CASE WHEN churn IN (0, 1) THEN churn END) AS churn_rate,
+  avg(age) AS avg_age,
+  avg(annual_income_usd) AS avg_income_usd,
+  avg(total_orders) AS avg_total_orders,
+  avg(avg_order_value) AS avg_order_value_mean,
+  min(ts_ms) AS min_ts_ms,
+  max(ts_ms) AS max_ts_ms"""
+
+GOLD_KPIS_SQL = f"SELECT {_KPI_SELECT} FROM customer_versions"
+
+GOLD_KPIS_BY_COUNTRY_SQL = f"SELECT country, {_KPI_SELECT} FROM customer_versions GROUP BY country"
+
+# Survivor per (customer_id, ts_ms): smallest remaining columns in order, NULL first, NaN above numbers.
+DEDUP_KEY_TIME_SQL = """
+SELECT customer_id, age, country, gender, annual_income_usd, total_orders, avg_order_value, churn, op, ts_ms
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id, ts_ms
+    ORDER BY age ASC NULLS FIRST, country ASC NULLS FIRST, gender ASC NULLS FIRST,
+             annual_income_usd ASC NULLS FIRST, total_orders ASC NULLS FIRST,
+             avg_order_value ASC NULLS FIRST, churn ASC NULLS FIRST, op ASC NULLS FIRST) AS rn
+  FROM customer_versions)
+WHERE rn = 1
+"""
+
+# Latest version per customer (untimed rows last), deleted customers removed.
+CURRENT_STATE_SQL = """
+SELECT customer_id, age, country, gender, annual_income_usd, total_orders, avg_order_value, churn, op, ts_ms
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY ts_ms DESC NULLS LAST, age ASC NULLS FIRST, country ASC NULLS FIRST, gender ASC NULLS FIRST,
+             annual_income_usd ASC NULLS FIRST, total_orders ASC NULLS FIRST,
+             avg_order_value ASC NULLS FIRST, churn ASC NULLS FIRST, op ASC NULLS FIRST) AS rn
+  FROM customer_versions)
+WHERE rn = 1 AND (op IS NULL OR op <> 'd')
+"""
+
+NON_NULL_RATIO_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, CASE WHEN count(*) = 0 THEN NULL ELSE "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if c in ('annual_income_usd', 'avg_order_value') else ''}) / count(*) END AS ratio "
+    f"FROM customer_versions"
+    for c in SILVER_COLUMNS
+)
+
+LABEL_CARDINALITY_SQL = """
+SELECT count(DISTINCT churn)::BIGINT AS classes, count(churn)::BIGINT AS labelled,
+       count(DISTINCT churn) > 1 AS stratify, count(DISTINCT churn) = 2 AS report_auc
+FROM customer_versions
+"""
+
+AGE_RANGE_RULE_SQL = """
+SELECT 'age' AS column, count(*)::BIGINT AS element_count,
+       count(*) FILTER (WHERE age IS NULL)::BIGINT AS missing_count,
+       count(age)::BIGINT AS evaluated_count,
+       count(*) FILTER (WHERE age < 0 OR age > 120)::BIGINT AS unexpected_count,
+       CASE WHEN count(age) = 0 OR (count(age) - count(*) FILTER (WHERE age < 0 OR age > 120)) / count(age) >= 0.99
+            THEN 'passed' ELSE 'failed' END AS status
+FROM customer_versions
+"""
+
+GENDER_SET_RULE_SQL = """
+SELECT 'gender' AS column, count(*)::BIGINT AS element_count,
+       count(*) FILTER (WHERE gender IS NULL)::BIGINT AS missing_count,
+       count(gender)::BIGINT AS evaluated_count,
+       count(*) FILTER (WHERE gender NOT IN ('Male', 'Female'))::BIGINT AS unexpected_count,
+       CASE WHEN count(gender) = 0
+              OR (count(gender) - count(*) FILTER (WHERE gender NOT IN ('Male', 'Female'))) / count(gender) >= 0.95
+            THEN 'passed' ELSE 'failed' END AS status
+FROM customer_versions
+"""
+
 GOLD_SCHEMA = (
     "rows_total bigint, customers_distinct bigint, churned_customers bigint, churn_rate double, "
     "avg_age double, avg_income_usd double, avg_total_orders double, avg_order_value_mean double, "

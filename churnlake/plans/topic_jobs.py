@@ -9,6 +9,24 @@ from churnlake.schemas import CHANGE_TOPICS, SNAPSHOT_TOPIC, TOPIC_RECORD
 from churnlake.sources.layers import read_table
 
 
+# UTC hour of each record time, from epoch microseconds (independent of any time zone setting).
+HOUR_BUCKETS_SQL = """
+SELECT topic, "partition", "offset",
+       strftime(make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000), '%Y/%m/%d/%H') AS hour_path,
+       strftime(make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000), '%Y-%m-%d-%H') AS hour_value
+FROM topic_records
+"""
+
+RETRY_DUPLICATES_SQL = """
+SELECT topic, count(*)::BIGINT AS records,
+       (SELECT count(*) FROM (SELECT DISTINCT "partition", key, value FROM topic_records t2 WHERE t2.topic = t.topic))::BIGINT
+         AS distinct_messages,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT "partition", key, value FROM topic_records t2 WHERE t2.topic = t.topic)))::BIGINT
+         AS repeats
+FROM topic_records t GROUP BY topic
+"""
+
+
 def records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "topic_records", TOPIC_RECORD)
 
