@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
 
 
 def as_col(c: Column | str) -> Column:
@@ -69,3 +69,21 @@ def json_object(fields: Iterable[tuple[str, Column, DataType]]) -> Column:
 def json_row(schema: StructType) -> Column:
     """JSON object of every column of ``schema``, in schema order, nulls kept."""
     return json_object((f.name, F.col(f.name), f.dataType) for f in schema.fields)
+
+
+def parse_json_object(text: Column | str, schema: StructType) -> Column:
+    """Parse text as one JSON object against ``schema``; a line that is not valid JSON gives NULL.
+
+    Spark's lenient parser may return fields read before a syntax error; here
+    such text gives NULL instead. Each row is parsed once with a corrupt-record
+    column; only rows it flags (broken text, or a value that does not fit its
+    field) are parsed again to tell the two apart, and a value that does not
+    fit leaves just that field NULL.
+    """
+    t = as_col(text)
+    flagged = StructType(schema.fields + [StructField("_corrupt", StringType(), True)])
+    first = F.from_json(t, flagged, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    clean = F.struct(*[first[f.name].alias(f.name) for f in schema.fields])
+    second = F.from_json(t, schema, {"mode": "PERMISSIVE"})
+    is_object = F.from_json(t, "variant").isNotNull() & F.ltrim(t).startswith("{")
+    return F.when(first.isNotNull() & first["_corrupt"].isNull(), clean).when(is_object, second)

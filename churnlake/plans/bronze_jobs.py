@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
+from churnlake.functions.jsontext import parse_json_object
 from churnlake.functions.timebuckets import millis_hour_index
 from churnlake.operators import refine
 from churnlake.sources.bronze import flat_bronze, folder_hour_start, parse_bronze_lines
@@ -23,9 +26,8 @@ def bronze_json_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def lateness_profile(lines: DataFrame) -> DataFrame:
     """Lines per whole-hour lag between the folder hour and the change hour (ts_ms, else kafka_ts)."""
-    t = F.from_json(F.col("line"), "ts_ms bigint, kafka_ts bigint")
-    is_object = F.from_json(F.col("line"), "variant").isNotNull() & F.ltrim("line").startswith("{")
-    ms = F.when(is_object, F.coalesce(t["ts_ms"], t["kafka_ts"]))
+    t = parse_json_object(F.col("line"), StructType.fromDDL("ts_ms bigint, kafka_ts bigint"))
+    ms = F.coalesce(t["ts_ms"], t["kafka_ts"])
     lag = folder_hour_start(F.col("object_path")) - millis_hour_index(ms)
     return (
         lines.select(lag.alias("lag_hours"))
