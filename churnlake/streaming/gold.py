@@ -78,9 +78,8 @@ class RunningGold:
             sums.append(F.try_divide(F.sum(f"{out}_sum"), F.sum(f"{out}_n")).cast("double").alias(out))
         totals = p.agg(*sums)
         ids = spark.read.parquet(f"{self.table}/ids").where(F.col("batch_id") <= batch_id)
-        distinct = ids.agg(F.count(F.lit(1)).alias("customers_distinct"))
-        # Empty input: no churn rows sum to NULL, as in the batch KPIs.
-        return totals.crossJoin(distinct).select(*GOLD_COLUMNS)
+        distinct = ids.agg(F.count(F.lit(1)))
+        return totals.withColumn("customers_distinct", distinct.scalar()).select(*GOLD_COLUMNS)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """The KPI row after each batch, with its batch id."""
