@@ -136,34 +136,80 @@ def run_feed(
     return start(writer, checkpoint, trigger, sink if sink_format != "console" else None)
 
 
-def price_history(events: DataFrame) -> DataFrame:
+# Events of one key are scanned in slices of this many consecutive offsets, so a
+# hot key is spread over many tasks instead of one window partition.
+SLICE_OFFSETS = 65_536
+
+
+def price_history(events: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> DataFrame:
     """Validity intervals of each product's price from applied change events.
 
     A version starts at an upsert whose price text differs from the current
     version's (or when there is none); a delete ends the current version.
+
+    The ordered scan per key runs in two levels: events are windowed per
+    (key, offset slice), each slice is summarised (its last event, its
+    number of version starts, its first version end), and those summaries
+    (few rows per key) carry state from slice to slice.
     """
-    w = Window.partitionBy("key").orderBy("offset", "partition")
-    prev_op = F.lag("op").over(w)
-    prev_price = F.lag("price").over(w)
+    ev = events.select("key", "op", "price", "ts_ms", "offset", "partition").withColumn(
+        "slice", F.floor(F.col("offset") / F.lit(slice_offsets)).cast("bigint")
+    )
+    local = Window.partitionBy("key", "slice").orderBy("offset", "partition")
+    ev = ev.withColumn("rn", F.row_number().over(local)).withColumn("l_op", F.lag("op").over(local)).withColumn(
+        "l_price", F.lag("price").over(local)
+    )
+    # State entering each slice: the last event of the previous slice of the key.
+    last = first_by(ev, ["key", "slice"], EVENT_ORDER, keep=["op", "price"])
+    by_slice = Window.partitionBy("key").orderBy("slice")
+    entering = last.select(
+        "key",
+        "slice",
+        F.lag("op").over(by_slice).alias("p_op"),
+        F.lag("price").over(by_slice).alias("p_price"),
+    )
+    ev = ev.join(entering, ["key", "slice"])
+    first_in_slice = F.col("rn") == 1
+    prev_op = F.when(first_in_slice, F.col("p_op")).otherwise(F.col("l_op"))
+    prev_price = F.when(first_in_slice, F.col("p_price")).otherwise(F.col("l_price"))
     upsert = F.col("op") != "d"
-    starts = upsert & (prev_op.isNull() | (prev_op == "d") | ~F.col("price").eqNullSafe(prev_price))
-    ev = events.select("key", "op", "price", "ts_ms", "offset", "partition").withColumn("starts", starts)
-    # An event ends the open version when it is a delete after an upsert, or starts a new one.
-    ends = (F.col("op") == "d") & (prev_op.isNotNull() & (prev_op != "d")) | (F.col("starts") & (prev_op.isNotNull() & (prev_op != "d")))
-    ev = ev.withColumn("ends_prev", ends).withColumn("version", F.sum(F.col("starts").cast("int")).over(w))
-    boundaries = ev.where("starts or ends_prev")
-    w2 = Window.partitionBy("key").orderBy("offset", "partition")
-    nxt = boundaries.withColumn("next_end", F.lead(F.when(F.col("ends_prev"), F.col("ts_ms"))).over(w2)).withColumn(
-        "next_is_end", F.lead("ends_prev").over(w2)
+    open_before = prev_op.isNotNull() & (prev_op != "d")
+    starts = upsert & (~open_before | ~F.col("price").eqNullSafe(prev_price))
+    ev = ev.withColumn("starts", starts).withColumn("ends_prev", open_before & ((F.col("op") == "d") | starts))
+    ev = ev.withColumn("end_ts", F.when(F.col("ends_prev"), F.col("ts_ms")))
+    # Local running count of starts, and the nearest later version end inside the slice.
+    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("key", "slice").orderBy(F.desc("offset"), F.desc("partition")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ev = ev.withColumn("cs", F.sum(F.col("starts").cast("int")).over(running)).withColumn(
+        "next_end", F.last("end_ts", ignorenulls=True).over(later)
+    )
+    # Per slice: starts before it (version offset) and the first version end after it.
+    first_end = first_by(ev.where("ends_prev"), ["key", "slice"], [Key("offset"), Key("partition")], keep=["ts_ms"])
+    per_slice = (
+        ev.groupBy("key", "slice")
+        .agg(F.sum(F.col("starts").cast("int")).alias("n_starts"))
+        .join(first_end.withColumnRenamed("ts_ms", "first_end"), ["key", "slice"], "left")
+    )
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("key").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(
+        "key",
+        "slice",
+        F.coalesce(F.sum("n_starts").over(before), F.lit(0)).alias("v_base"),
+        F.last("first_end", ignorenulls=True).over(after).alias("end_after"),
     )
-    versions = nxt.where("starts").select(
+    versions = ev.where("starts").join(carry, ["key", "slice"])
+    valid_to = F.coalesce(F.col("next_end"), F.col("end_after"))
+    return versions.select(
         F.col("key").alias("id"),
-        F.col("version").cast("int"),
+        (F.col("v_base") + F.col("cs")).cast("int").alias("version"),
         "price",
         F.col("ts_ms").alias("valid_from"),
-        F.when(F.col("next_is_end"), F.col("next_end")).alias("valid_to"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def product_price_history(records: DataFrame) -> DataFrame:
