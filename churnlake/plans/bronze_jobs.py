@@ -57,3 +57,12 @@ def quarantine_bad_bronze(spark: SparkSession, tables: str) -> DataFrame:
     write_parquet(bad.select("object_path", "line_no", "line", "reason"), f"{root}/quarantine")
     write_parquet(refine.bronze_to_silver_frame(parse_bronze_lines(good)), f"{root}/silver")
     return spark.read.parquet(f"{root}/quarantine")
+
+
+def flatten_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """Every bronze line typed into silver columns with the lenient casts, before keys and de-duplication.
+
+    Broken lines and lines without a usable key stay as rows (their key is
+    NULL), so this is the stage to inspect what the key filter will drop.
+    """
+    return refine.flatten_typed(parse_bronze_lines(bronze_lines(spark, tables)), keep_kafka_ts=True)

@@ -76,18 +76,22 @@ def current_table(events: DataFrame, fields: list[str]) -> DataFrame:
 
 
 class ChangeMerge:
-    """Merge a change stream into a current table kept as a change log plus a merged view.
+    """Merge a change stream into a current table: a compacted base plus a log of recent batches.
 
     Each micro-batch reduces its events to the last one per key and writes
     them to ``<table>/changes/batch_id=<n>``, replacing that batch's folder,
     so a batch replayed after a failure is written once. The current table
-    is the last event per key across the log with deletes removed; its
-    result does not depend on how the stream was cut into batches.
+    is the last event per key over the newest base and the batches logged
+    after it, deletes removed; it does not depend on how the stream was cut
+    into batches. Every ``compact_every`` batches the current rows are
+    written as a new base (``<table>/base/upto=<n>``), so reads stay bounded
+    by the table size plus the recent log.
     """
 
-    def __init__(self, fields: list[str], table: str):
+    def __init__(self, fields: list[str], table: str, compact_every: int = 50):
         self.fields = fields
         self.table = table
+        self.compact_every = compact_every
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = latest_events(change_events(batch, self.fields))
@@ -98,10 +102,41 @@ class ChangeMerge:
             .partitionBy("batch_id")
             .parquet(f"{self.table}/changes")
         )
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
+
+    def _fs(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.table}/base")
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _bases(self, spark: SparkSession) -> list[int]:
+        fs, path = self._fs(spark)
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        done = [n for n in names if n.startswith("upto=")]
+        return sorted(int(n.split("=")[1]) for n in done if fs.exists(path.suffix(f"/{n}/_SUCCESS")))
+
+    def _events(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        log = spark.read.parquet(f"{self.table}/changes")
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        bases = self._bases(spark)
+        bases = [b for b in bases if upto is None or b <= upto]
+        if not bases:
+            return log.drop("batch_id")
+        newest = bases[-1]
+        base = spark.read.parquet(f"{self.table}/base/upto={newest}")
+        return base.unionByName(log.where(F.col("batch_id") > newest).drop("batch_id"))
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the last live event per key over batches up to ``upto`` as a new base."""
+        live = latest_events(self._events(spark, upto)).where(F.col("op") != "d")
+        live.write.mode("overwrite").parquet(f"{self.table}/base/upto={upto}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(f"{self.table}/changes").drop("batch_id")
-        return current_table(log, self.fields)
+        return current_table(self._events(spark), self.fields)
 
 
 def run_merge(
@@ -112,9 +147,10 @@ def run_merge(
     table: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
+    compact_every: int = 50,
 ):
     """Start (or resume) merging a change topic into ``table``; returns the query and the merge."""
-    merge = ChangeMerge(fields, table)
+    merge = ChangeMerge(fields, table, compact_every)
     stream = stream_topics(spark, log, [topic]).select("value", "partition", "offset")
     query = start(stream.writeStream.foreachBatch(merge.merge_batch), checkpoint, trigger)
     return query, merge

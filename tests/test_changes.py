@@ -48,6 +48,9 @@ def test_merge_applies_deletes_and_ignores_batch_cuts(spark, scratch):
     got = {tuple(r) for r in merge.current(spark).collect()}
     want = {("1", "p", "1.75", 14, 6), ("3", "p", "3.00", 15, 7)}
     assert got == want
+    # Compacting the first batch into a base leaves the table unchanged.
+    merge.compact(spark, 0)
+    assert {tuple(r) for r in merge.current(spark).collect()} == want
     # Same events in a single batch: the same table.
     batch = changes.current_table(changes.change_events(recs, fields), fields)
     assert {tuple(r) for r in batch.collect()} == want
