@@ -13,7 +13,7 @@ from churnlake.functions.jsontext import json_row
 from churnlake.operators import customers, kpis, quality
 from churnlake.schemas import SILVER, SILVER_COLUMNS
 from churnlake.sources.layers import read_table, write_json
-from churnlake.workspace import job_root
+from churnlake.workspace import lake_root
 
 # Reference SQL (DuckDB) of the KPI measures; NaN is a value, so a NaN makes its mean NaN.
 _KPI_SELECT = """
@@ -112,7 +112,7 @@ def publish_gold(spark: SparkSession, silver_df: DataFrame, gold_path: str) -> D
 
 def silver_to_gold(spark: SparkSession, tables: str) -> DataFrame:
     """The ten customer KPIs of silver as one row, published as the gold JSON dataset."""
-    return publish_gold(spark, silver(spark, tables), f"{job_root(spark, 'gold')}/customers_kpis")
+    return publish_gold(spark, silver(spark, tables), f"{lake_root(spark)}/gold/customers_kpis")
 
 
 def gold_kpis_by_country(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,14 +171,20 @@ def quality_results(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_quality_suite(spark: SparkSession, tables: str) -> DataFrame:
     """The thirteen customer rules on silver, with the JSON report written to the job folder."""
-    results = quality_results(spark, tables).cache()
-    quality.write_report(results, f"{job_root(spark, 'quality')}/customers_validation")
-    return results.select("rule_id", "column", "element_count", "missing_count", "evaluated_count", "unexpected_count", "status")
+    report = write_quality_report(spark, quality_results(spark, tables))
+    return report.select("rule_id", "column", "element_count", "missing_count", "evaluated_count", "unexpected_count", "status")
+
+
+def write_quality_report(spark: SparkSession, results: DataFrame) -> DataFrame:
+    """Write the rule results as the JSON report of the lake (replacing the last one) and return them as written."""
+    path = f"{lake_root(spark)}/reports/customers_validation"
+    quality.write_report(results, path)
+    return spark.read.schema(results.schema).json(path)
 
 
 def dq_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Failed rules of the customer suite with their arguments and counts."""
-    return quality.failed_rules(quality_results(spark, tables))
+    """Failed rules of the customer suite with their arguments and counts; the full results go to the JSON report."""
+    return quality.failed_rules(write_quality_report(spark, quality_results(spark, tables)))
 
 
 def dq_gate(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,15 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.jsontext import as_col
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from churnlake.functions.jsontext import as_col, parse_json_object
 from churnlake.operators.ordering import Key, first_by
 from churnlake.sources.topics import TopicLog, stream_topics
 from churnlake.streaming.runner import Trigger, run_to_end, start
 
 
-def _event_schema(fields: list[str]) -> str:
-    image = ", ".join(f"`{f}`: string" for f in fields)
-    return f"payload struct<before: struct<{image}>, after: struct<{image}>, op: string, ts_ms: bigint>"
+def _event_schema(fields: list[str]) -> StructType:
+    image = StructType([StructField(f, StringType(), True) for f in fields])
+    payload = StructType(
+        [
+            StructField("before", image, True),
+            StructField("after", image, True),
+            StructField("op", StringType(), True),
+            StructField("ts_ms", LongType(), True),
+        ]
+    )
+    return StructType([StructField("payload", payload, True)])
 
 
 def decoded_value(value: Column | str) -> Column:
@@ -33,7 +43,7 @@ def after_image(records: DataFrame, fields: list[str]) -> DataFrame:
     A delete, a tombstone, a value without the payload wrapper, undecodable
     bytes or text that is not JSON give a row of NULLs; nothing is filtered.
     """
-    ev = F.from_json(decoded_value("value"), _event_schema(fields))
+    ev = parse_json_object(decoded_value("value"), _event_schema(fields))
     return records.select(*[ev["payload"]["after"][f].alias(f) for f in fields])
 
 
@@ -44,7 +54,7 @@ def change_events(records: DataFrame, fields: list[str]) -> DataFrame:
     undecodable or non-JSON values, values without the payload wrapper and
     events without an id are skipped.
     """
-    ev = F.from_json(decoded_value("value"), _event_schema(fields)).alias("e")
+    ev = parse_json_object(decoded_value("value"), _event_schema(fields)).alias("e")
     p = F.col("e.payload")
     op = p["op"]
     key = F.when(op == "d", F.coalesce(p["before"]["id"], p["after"]["id"])).otherwise(p["after"]["id"])

@@ -23,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     its own; any other master must be configured.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -36,3 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/churnlake/{name}/{uuid.uuid4().hex}"
+
+
+def lake_root(spark: SparkSession) -> str:
+    """The default lake folder (silver, gold, reports), replaced in place by the jobs that own each layer."""
+    return f"{checkpoint_root(spark)}/churnlake/lake"
