@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
 
@@ -72,18 +72,30 @@ def json_row(schema: StructType) -> Column:
 
 
 def parse_json_object(text: Column | str, schema: StructType) -> Column:
-    """Parse text as one JSON object against ``schema``; a line that is not valid JSON gives NULL.
+    """Parse text as one JSON object against ``schema``; text that is not valid JSON gives NULL.
 
     Spark's lenient parser may return fields read before a syntax error; here
     such text gives NULL instead. Each row is parsed once with a corrupt-record
-    column; only rows it flags (broken text, or a value that does not fit its
+    field; only rows it flags (broken text, or a value that does not fit its
     field) are parsed again to tell the two apart, and a value that does not
-    fit leaves just that field NULL.
+    fit leaves just that field NULL. The result carries one extra field,
+    ``_corrupt``, which is always NULL.
     """
     t = as_col(text)
     flagged = StructType(schema.fields + [StructField("_corrupt", StringType(), True)])
     first = F.from_json(t, flagged, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    clean = F.struct(*[first[f.name].alias(f.name) for f in schema.fields])
-    second = F.from_json(t, schema, {"mode": "PERMISSIVE"})
+    # Parsed again without the corrupt-record option, "_corrupt" is an absent field: NULL.
+    second = F.from_json(t, flagged, {"mode": "PERMISSIVE"})
     is_object = F.from_json(t, "variant").isNotNull() & F.ltrim(t).startswith("{")
-    return F.when(first.isNotNull() & first["_corrupt"].isNull(), clean).when(is_object, second)
+    return F.when(first["_corrupt"].isNull(), first).when(is_object, second)
+
+
+def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``parsed`` as column ``name``, evaluated once per row.
+
+    The optimizer copies a projected expression into every filter and
+    projection that refers to it; a JSON parse is costly and runs outside
+    code generation, so it is produced by a one-row generator instead, which
+    later filters and projections cannot see through.
+    """
+    return df.select(*keep, F.explode(F.array(parsed)).alias(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.jsontext import is_json, parse_json_object, utf8_round_trip, utf8_text
+from churnlake.functions.jsontext import is_json, parse_json_object, parsed_once, utf8_round_trip, utf8_text
 from churnlake.functions.timebuckets import utc_hour_path, utc_hour_value
 from churnlake.schemas import SNAPSHOT_MESSAGE
 
@@ -69,7 +69,7 @@ def decode_snapshots(records: DataFrame) -> DataFrame:
     A field whose JSON value does not fit its type is NULL and the others are
     kept; a NULL value or text that is not a JSON object gives all NULLs.
     """
-    msg = parse_json_object(utf8_text("value"), SNAPSHOT_MESSAGE).alias("m")
-    return records.select("partition", "offset", msg).select(
+    msg = parse_json_object(utf8_text("value"), SNAPSHOT_MESSAGE)
+    return parsed_once(records, msg, "m", ["partition", "offset"]).select(
         "partition", "offset", *[F.col(f"m.{f.name}").alias(f.name) for f in SNAPSHOT_MESSAGE.fields]
     )

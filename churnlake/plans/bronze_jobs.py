@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
 
-from churnlake.functions.jsontext import parse_json_object
+from churnlake.functions.jsontext import parse_json_object, parsed_once
 from churnlake.functions.timebuckets import millis_hour_index
 from churnlake.operators import refine
 from churnlake.sources.bronze import flat_bronze, folder_hour_start, parse_bronze_lines
@@ -26,11 +26,12 @@ def bronze_json_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def lateness_profile(lines: DataFrame) -> DataFrame:
     """Lines per whole-hour lag between the folder hour and the change hour (ts_ms, else kafka_ts)."""
-    t = parse_json_object(F.col("line"), StructType.fromDDL("ts_ms bigint, kafka_ts bigint"))
-    ms = F.coalesce(t["ts_ms"], t["kafka_ts"])
+    times = StructType.fromDDL("ts_ms bigint, kafka_ts bigint")
+    parsed = parsed_once(lines, parse_json_object(F.col("line"), times), "t", ["object_path"])
+    ms = F.coalesce(F.col("t.ts_ms"), F.col("t.kafka_ts"))
     lag = folder_hour_start(F.col("object_path")) - millis_hour_index(ms)
     return (
-        lines.select(lag.alias("lag_hours"))
+        parsed.select(lag.alias("lag_hours"))
         .where(F.col("lag_hours").isNotNull())
         .groupBy("lag_hours")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -43,11 +44,10 @@ def bronze_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good lines, quarantined lines with a reason)."""
-    tagged = refine.quarantine_reasons(lines)
-    good = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
-    return good, bad
+    """(reader-schema rows of the good lines, quarantined lines with a reason)."""
+    tagged = refine.tag_lines(lines)
+    bad = tagged.where(F.col("reason").isNotNull()).drop("bronze")
+    return refine.good_bronze(tagged), bad
 
 
 def quarantine_bad_bronze(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +55,7 @@ def quarantine_bad_bronze(spark: SparkSession, tables: str) -> DataFrame:
     root = job_root(spark, "quarantine")
     good, bad = split_quarantine(bronze_lines(spark, tables))
     write_parquet(bad.select("object_path", "line_no", "line", "reason"), f"{root}/quarantine")
-    write_parquet(refine.bronze_to_silver_frame(parse_bronze_lines(good)), f"{root}/silver")
+    write_parquet(refine.bronze_to_silver_frame(good), f"{root}/silver")
     return spark.read.parquet(f"{root}/quarantine")
 
 

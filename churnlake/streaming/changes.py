@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from churnlake.functions.jsontext import as_col, parse_json_object
+from churnlake.functions.jsontext import as_col, parse_json_object, parsed_once
 from churnlake.operators.ordering import Key, first_by
 from churnlake.sources.topics import TopicLog, stream_topics
 from churnlake.streaming.runner import Trigger, run_to_end, start
@@ -43,8 +43,8 @@ def after_image(records: DataFrame, fields: list[str]) -> DataFrame:
     A delete, a tombstone, a value without the payload wrapper, undecodable
     bytes or text that is not JSON give a row of NULLs; nothing is filtered.
     """
-    ev = parse_json_object(decoded_value("value"), _event_schema(fields))
-    return records.select(*[ev["payload"]["after"][f].alias(f) for f in fields])
+    ev = parsed_once(records, parse_json_object(decoded_value("value"), _event_schema(fields)), "e", [])
+    return ev.select(*[F.col("e.payload.after")[f].alias(f) for f in fields])
 
 
 def change_events(records: DataFrame, fields: list[str]) -> DataFrame:
@@ -54,11 +54,11 @@ def change_events(records: DataFrame, fields: list[str]) -> DataFrame:
     undecodable or non-JSON values, values without the payload wrapper and
     events without an id are skipped.
     """
-    ev = parse_json_object(decoded_value("value"), _event_schema(fields)).alias("e")
+    ev = parse_json_object(decoded_value("value"), _event_schema(fields))
     p = F.col("e.payload")
     op = p["op"]
     key = F.when(op == "d", F.coalesce(p["before"]["id"], p["after"]["id"])).otherwise(p["after"]["id"])
-    out = records.select("partition", "offset", ev).select(
+    out = parsed_once(records, ev, "e", ["partition", "offset"]).select(
         key.alias("key"),
         op.alias("op"),
         *[p["after"][f].alias(f) for f in fields],

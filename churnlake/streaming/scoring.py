@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.casts import lenient_double
-from churnlake.functions.jsontext import utf8_text
+from pyspark.sql.types import StructType
+
+from churnlake.functions.jsontext import parse_json_object, parsed_once, utf8_text
 from churnlake.operators.ml.model import churn_probability
 from churnlake.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from churnlake.sources.topics import TopicLog, stream_topics
@@ -22,10 +24,8 @@ _MESSAGE = ", ".join(f"`{c}`: string" for c in ["customer_id"] + NUMERIC_FEATURE
 
 def snapshot_features(records: DataFrame) -> DataFrame:
     """Features of snapshot messages that are JSON objects (numeric text counts as a number, NaN as missing)."""
-    text = utf8_text("value")
-    is_object = F.from_json(text, "variant").isNotNull() & F.ltrim(text).startswith("{")
-    msg = F.from_json(text, f"struct<{_MESSAGE}>").alias("m")
-    rows = records.where(F.coalesce(is_object, F.lit(False))).select("partition", "offset", msg)
+    msg = parse_json_object(utf8_text("value"), StructType.fromDDL(_MESSAGE.replace("`: ", "` ")))
+    rows = parsed_once(records, msg, "m", ["partition", "offset"]).where(F.col("m").isNotNull())
     return rows.select(
         "partition",
         "offset",
