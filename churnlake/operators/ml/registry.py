@@ -1,7 +1,8 @@
 """Model versions and training runs, kept as files under a registry folder.
 
 A model is saved as ``<root>/models/<name>/<version>``: each save takes the
-next number and never overwrites. Runs are appended as
+next number and never overwrites; a version counts once its ``_COMMITTED``
+marker is written, so a save cut short by a failure is never loaded. Runs are appended as
 ``(experiment, run_id, run_name, kind, key, value)`` rows to a Parquet
 table ``<root>/runs``.
 """
@@ -22,8 +23,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Saved versions of a model, ascending."""
+COMMITTED = "_COMMITTED"
+
+
+def _numbered(spark: SparkSession, root: str, name: str) -> list[tuple[int, bool]]:
     fs, p = _fs(spark, f"{root}/models/{name}")
     if not fs.exists(p):
         return []
@@ -31,14 +34,26 @@ def versions(spark: SparkSession, root: str, name: str) -> list[int]:
     for st in fs.listStatus(p):
         n = st.getPath().getName()
         if st.isDirectory() and n.isdigit():
-            out.append(int(n))
+            out.append((int(n), fs.exists(st.getPath().suffix(f"/{COMMITTED}"))))
     return sorted(out)
 
 
+def versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Completely saved versions of a model, ascending."""
+    return [v for v, done in _numbered(spark, root, name) if done]
+
+
 def save_version(spark: SparkSession, model: PipelineModel, root: str, name: str) -> int:
-    """Save the model (preprocessing and classifier together) as the next version; returns it."""
-    version = (versions(spark, root, name) or [0])[-1] + 1
-    model.write().save(f"{root}/models/{name}/{version}")
+    """Save the model (preprocessing and classifier together) as the next version; returns it.
+
+    The number is one above every existing folder, finished or not, so a
+    save never writes into an earlier attempt's folder.
+    """
+    version = max([v for v, _ in _numbered(spark, root, name)] or [0]) + 1
+    path = f"{root}/models/{name}/{version}"
+    model.write().save(path)
+    fs, p = _fs(spark, f"{path}/{COMMITTED}")
+    fs.create(p, False).close()
     return version
 
 
