@@ -164,3 +164,27 @@ def test_request_records_follow_the_bodies(spark, folder):
     got = {(r.request_id, r.record_index) for r in request_records(reqs).collect()}
     assert got == want
     assert {r.request_id for r in rejected_requests(reqs).collect()} == rejected
+
+
+def test_approx_distinct_keys_within_five_percent(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    recs = topic_jobs.records(spark, folder).collect()
+    exact = {}
+    for r in recs:
+        if r.topic.startswith("shopdb.public.") and r.key is not None:
+            exact.setdefault(r.topic, set()).add(bytes(r.key))
+    got = {r.topic: r for r in topic_jobs.approx_customers_distinct(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for topic, keys in exact.items():
+        assert abs(got[topic].approx_keys - len(keys)) <= 0.05 * len(keys)
+        assert got[topic].records == sum(1 for r in recs if r.topic == topic)
+
+
+def test_retry_duplicates_brute_force(spark, folder, records):
+    got = {r.topic: tuple(r)[1:] for r in topic_jobs.topic_retry_duplicates(spark, folder).collect()}
+    want = {}
+    for r in records:
+        n, seen = want.get(r.topic, (0, set()))
+        seen.add((r.partition, None if r.key is None else bytes(r.key), None if r.value is None else bytes(r.value)))
+        want[r.topic] = (n + 1, seen)
+    assert got == {t: (n, len(s), n - len(s)) for t, (n, s) in want.items()}
