@@ -6,7 +6,21 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+
+_NUMBERS = (ByteType, ShortType, IntegerType, LongType)
 
 
 def as_col(c: Column | str) -> Column:
@@ -43,11 +57,12 @@ def json_scalar(c: Column, dtype: DataType) -> Column:
             F.when(F.isnan(d), F.lit("NaN"))
             .when(d == float("inf"), F.lit("Infinity"))
             .when(d == float("-inf"), F.lit("-Infinity"))
-            .otherwise(F.regexp_extract(F.to_json(F.array(d)), r"^\[(.*)\]$", 1))
+            .otherwise(d.cast("string"))
         )
-    elif isinstance(dtype, StringType):
-        body = F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    elif isinstance(dtype, _NUMBERS):
+        body = c.cast("string")
     else:
+        # Strings (and anything else) get JSON escaping from to_json.
         body = F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
     return F.coalesce(body, F.lit("null"))
 
