@@ -209,6 +209,3 @@ def dq_conditional(spark: SparkSession, tables: str) -> DataFrame:
     """Change-time rules on silver as given, applied only when ts_ms exists and holds a value."""
     return conditional_time_rules(silver(spark, tables), "given")
 
-
-def silver_columns() -> list[str]:
-    return list(SILVER_COLUMNS)
