@@ -67,3 +67,77 @@ def test_feature_arrays(spark, frame_rows):
     got = [(tuple(r.features), r.churn) for r in ml_jobs.feature_assembly(spark, folder).collect()]
     assert sorted(got) == sorted(want)
     assert all(not any(math.isnan(x) for x in f) for f, _ in got)
+
+
+def _lenient(v):
+    import re
+
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str):
+        t = v.strip()
+        if re.fullmatch(r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))", t):
+            return float(t)
+    return None
+
+
+def _request_features(spark, folder, med, mode):
+    import json
+
+    from churnlake.sources.layers import read_table
+
+    out = {}
+    for r in read_table(spark, folder, "score_requests").collect():
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            continue
+        recs = body.get("dataframe_records") if isinstance(body, dict) else None
+        if not isinstance(recs, list):
+            continue
+        for i, rec in enumerate(recs):
+            rec = rec if isinstance(rec, dict) else {}
+            num = []
+            for c in NUMERIC:
+                x = _lenient(rec.get(c))
+                num.append(med[c] if x is None or math.isnan(x) else x)
+            cat = {}
+            for c in CATEGORICAL:
+                v = rec.get(c)
+                cat[c] = mode[c] if v is None else (v if isinstance(v, str) else json.dumps(v))
+            out[(r.request_id, i)] = (num, cat)
+    return out
+
+
+def test_one_hot_of_requests(spark, frame_rows):
+    folder, rows = frame_rows
+    med, mode, cats = _prep(rows)
+    feats = _request_features(spark, folder, med, mode)
+    got = {(r.request_id, r.record_index): r for r in ml_jobs.one_hot_encode(spark, folder).collect()}
+    assert set(got) == set(feats)
+    for key, (_, cat) in feats.items():
+        for c in CATEGORICAL:
+            assert list(got[key][f"{c}_vec"]) == [1.0 if cat[c] == x else 0.0 for x in cats[c]]
+
+
+def test_predictions_follow_the_exact_minimiser(spark, data_dir):
+    import numpy as np
+
+    from tests.test_ml import _newton
+
+    folder = f"{data_dir}/sf0.001"
+    rows = ml_jobs.training_frame(spark, folder).collect()
+    med, mode, cats = _prep(rows)
+    fa = ml_jobs.feature_assembly(spark, folder).collect()
+    w = _newton(np.array([r.features for r in fa]), np.array([r.churn for r in fa], dtype=float))
+    feats = _request_features(spark, folder, med, mode)
+    got = {(r.request_id, r.record_index): r for r in ml_jobs.logistic_predict(spark, folder).collect()}
+    assert set(got) == set(feats)
+    for key, (num, cat) in feats.items():
+        x = num + [1.0 if cat[c] == v else 0.0 for c in CATEGORICAL for v in cats[c]]
+        p = 1 / (1 + math.exp(-(w[0] + float(np.dot(w[1:], x)))))
+        assert abs(got[key].probability - p) <= 1e-3 * p
+        if abs(p - 0.5) > 1e-3:
+            assert got[key].prediction == int(p > 0.5)

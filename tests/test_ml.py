@@ -124,3 +124,33 @@ def test_saved_model_scores_like_in_memory(spark, data_dir, scratch):
     assert a == b
     runs = registry.runs(spark, scratch).collect()
     assert {r.key for r in runs} == {"model_type", "features", "accuracy", "f1", "roc_auc"}
+
+
+def test_batch_scoring_covers_current_customers(spark, data_dir):
+    from churnlake.operators import customers
+
+    tables = f"{data_dir}/sf0.001"
+    scored = ml_jobs.churn_batch_scoring(spark, tables).collect()
+    current = customers.current_state(silver_jobs.silver(spark, tables)).select("customer_id").collect()
+    assert sorted(r.customer_id for r in scored) == sorted(r.customer_id for r in current)
+    assert all(0.0 <= r.probability <= 1.0 and r.prediction == int(r.probability > 0.5) for r in scored)
+    assert {r.model_version for r in scored} == {1}
+
+
+def test_stream_scoring_equals_batch_scoring(spark, data_dir, scratch):
+    from churnlake.plans import stream_jobs, topic_jobs
+    from churnlake.streaming import scoring
+    from churnlake.streaming.runner import Trigger, run_to_end
+
+    tables = f"{data_dir}/sf0.001"
+    silver = silver_jobs.silver(spark, tables)
+    churn.train_and_evaluate(spark, silver, scratch, f"{scratch}/work")
+    model, _ = registry.load_latest(spark, scratch, churn.MODEL_NAME)
+    q = scoring.run_stream_scoring(
+        spark, stream_jobs.topic_log(tables), "crm_customers", model, f"{scratch}/out", f"{scratch}/ck", Trigger(available_now=True)
+    )
+    run_to_end(q)
+    streamed = sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+    recs = topic_jobs.records(spark, tables)
+    batch = sorted(map(tuple, scoring.score_snapshots(model, recs.where(recs.topic == "crm_customers")).collect()))
+    assert streamed == batch and len(batch) > 0
