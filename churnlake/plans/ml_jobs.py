@@ -95,11 +95,7 @@ def one_hot_encode(spark: SparkSession, tables: str) -> DataFrame:
     return out.select(
         "request_id",
         "record_index",
-        *[F.col(f"{c}__vec").alias(f"{c}_vec") for c in CATEGORICAL_FEATURES],
-    ).select(
-        "request_id",
-        "record_index",
-        *[prep.vector_to_array(F.col(f"{c}_vec"), "float64").alias(f"{c}_vec") for c in CATEGORICAL_FEATURES],
+        *[prep.vector_to_array(F.col(f"{c}__vec"), "float64").alias(f"{c}_vec") for c in CATEGORICAL_FEATURES],
     )
 
 
