@@ -59,16 +59,29 @@ def read_snapshot(
 ) -> DataFrame:
     """Read the named columns of every row of a source table, in parallel slices.
 
-    For JDBC, ``slice_key`` is a text column; each slice is one predicate on
-    the length and last character of the key, which every SQL database can
-    evaluate, plus one slice for NULL keys, so no row is dropped or repeated
-    whatever the key holds.
+    For JDBC, ``slice_key`` is a text column and :func:`slice_predicates`
+    splits the table into one query per slice, so no row is dropped or
+    repeated whatever the key holds.
     """
     if store.jdbc_url:
-        key = slice_key or columns[0]
-        preds = [f'"{key}" IS NULL']
-        # Rows with a key fall into exactly one (length mod n) slice.
-        preds += [f'MOD(LENGTH("{key}"), {slices}) = {i}' for i in range(slices)]
+        preds = slice_predicates(f'"{slice_key or columns[0]}"', slices)
         df = spark.read.jdbc(store.jdbc_url, name, predicates=preds, properties=dict(store.jdbc_properties))
         return df.select(*columns)
     return spark.table(name).select(*columns)
+
+
+def slice_predicates(key: str, slices: int) -> list[str]:
+    """WHERE clauses that split rows by the last character of a text key.
+
+    Keys ending in a digit (numeric ids: a near-even spread) are shared
+    among up to ten slices; keys ending in anything else (padded or prefixed
+    ids, empty text) form one more slice and NULL keys a last one. Only
+    SUBSTR, LENGTH, COALESCE and IN are used, which every SQL database has.
+    """
+    last = f"COALESCE(SUBSTR({key}, LENGTH({key}), 1), '')"
+    digits = [str(d) for d in range(10)]
+    groups = [digits[i :: min(max(slices, 1), 10)] for i in range(min(max(slices, 1), 10))]
+    preds = [f"{last} IN ({', '.join(repr(d) for d in g)})" for g in groups]
+    preds.append(f"{key} IS NOT NULL AND {last} NOT IN ({', '.join(repr(d) for d in digits)})")
+    preds.append(f"{key} IS NULL")
+    return preds

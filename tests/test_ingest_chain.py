@@ -56,3 +56,16 @@ def test_seed_load_replaces_and_keeps_text(spark, scratch):
     got = sorted(map(tuple, lake_jobs.source_customers(spark, store).collect()), key=repr)
     assert got == sorted(rows, key=repr)
     assert read_csv_text(spark, files["customers"]).count() == len(rows)
+
+
+def test_snapshot_slices_cover_every_row_once(spark, data_dir):
+    from churnlake.sources.layers import read_table
+    from churnlake.sources.source_tables import slice_predicates
+
+    rows = read_table(spark, f"{data_dir}/odd", "customer_rows")
+    extra = spark.createDataFrame([("",), (" 12 ",), ("x9",), (None,)], "customer_id string")
+    df = rows.select("customer_id").unionByName(extra)
+    preds = slice_predicates("customer_id", 8)
+    counts = [df.where(p).count() for p in preds]
+    assert sum(counts) == df.count()
+    assert max(counts[:-2]) < 0.4 * df.count()
