@@ -69,3 +69,15 @@ def test_snapshot_slices_cover_every_row_once(spark, data_dir):
     counts = [df.where(p).count() for p in preds]
     assert sum(counts) == df.count()
     assert max(counts[:-2]) < 0.4 * df.count()
+
+
+def test_file_log_offsets_keep_increasing(spark, scratch):
+    from churnlake.sources.topics import publish, read_topics
+
+    log = TopicLog(path=os.path.join(scratch, "log"))
+    msgs = spark.range(50).selectExpr("CAST(NULL AS BINARY) AS key", "CAST(CAST(id AS STRING) AS BINARY) AS value").repartition(3)
+    publish(msgs, log, "t")
+    publish(msgs, log, "t")
+    rows = read_topics(spark, log, ["t"]).collect()
+    assert len(rows) == 100
+    assert len({(r.partition, r.offset) for r in rows}) == 100
