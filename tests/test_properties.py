@@ -58,3 +58,28 @@ def test_split_is_disjoint_complete_and_sized(spark, rows):
     assert len(out) == len(rows)
     assert sum(r.split == "test" for r in out) == math.ceil(0.2 * len(rows) - 1e-9)
     assert _key((r.churn, r.x) for r in out) == _key(rows)
+
+
+_numeric_text = st.text(alphabet=st.sampled_from(list("0123456789+-.eE _x \t")), max_size=12)
+
+
+@_settings
+@given(st.lists(_numeric_text, min_size=1, max_size=30))
+def test_lenient_int_equals_legacy_cast(spark, texts):
+    from pyspark.sql import functions as F
+
+    from churnlake.functions.casts import lenient_int
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = df.select("t", lenient_int("t").alias("mine"), F.col("t").cast("int").alias("legacy")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    for r in rows:
+        if not any(ch.isdigit() for ch in r.t):
+            # Without any digit there is no number: the legacy cast reads "." as 0.
+            assert r.mine is None
+            continue
+        assert r.mine == r.legacy, repr(r.t)
