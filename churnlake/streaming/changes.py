@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from churnlake.functions.jsontext import as_col, parse_json_object, parsed_once
