@@ -77,31 +77,47 @@ def current_state(silver: DataFrame) -> DataFrame:
     return latest.where(F.col("op").isNull() | (F.col("op") != "d")).select(*SILVER_COLUMNS)
 
 
-def customer_order_stats(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per customer: distinct order ids, valued orders, mean order value and total positive quantity.
-
-    Exact repeated rows count once. A product with several prices takes the
-    smallest; an order's value is quantity * price when both are present and
-    quantity > 0.
-    """
+def _typed_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct order rows typed leniently, with their product's smallest price and their value."""
     o = orders.distinct().select(
         F.col("id"),
         lenient_int("customer_id").alias("customer_id"),
         lenient_int("product_id").alias("product_id"),
         lenient_int("quantity").alias("quantity"),
-    ).where(F.col("customer_id").isNotNull())
+    )
     p = (
         products.select(lenient_int("id").alias("product_id"), lenient_double("price").alias("price"))
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.min("price").alias("price"))
     )
-    j = o.join(p, "product_id", "left")
     value = F.when((F.col("quantity") > 0) & F.col("price").isNotNull(), F.col("quantity") * F.col("price"))
-    return j.groupBy("customer_id").agg(
+    return o.join(p, "product_id", "left").withColumn("value", value)
+
+
+def product_order_stats(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product id: distinct order ids, valued orders, total positive quantity and total order value."""
+    t = _typed_orders(orders, products).where(F.col("product_id").isNotNull())
+    return t.groupBy("product_id").agg(
+        F.count_distinct("id").alias("orders"),
+        F.count("value").alias("valued_orders"),
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("bigint").alias("total_quantity"),
+        F.sum("value").alias("total_value"),
+    )
+
+
+def customer_order_stats(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per customer: distinct order ids, valued orders, mean order value and total positive quantity.
+
+    Exact repeated rows count once. A product with several prices takes the
+    smallest; an order's value is quantity * price when both are present and
+    quantity > 0.
+    """
+    t = _typed_orders(orders, products).where(F.col("customer_id").isNotNull())
+    return t.groupBy("customer_id").agg(
         F.count_distinct("id").alias("total_orders"),
-        F.count(value).alias("valued_orders"),
-        F.avg(value).alias("avg_order_value"),
+        F.count("value").alias("valued_orders"),
+        F.avg("value").alias("avg_order_value"),
         F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
 

@@ -93,6 +93,24 @@ def order_orphan_check(spark: SparkSession, tables: str) -> DataFrame:
     return customers.orphan_orders(read_table(spark, tables, "order_rows"), read_table(spark, tables, "customer_rows"))
 
 
+PRODUCT_ORDER_STATS_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM order_rows),
+     t AS (SELECT id, {lenient_int_sql('product_id')} AS product_id, {lenient_int_sql('quantity')} AS quantity FROM o),
+     p AS (SELECT {lenient_int_sql('id')} AS product_id, min({lenient_double_sql('price')}) AS price
+           FROM product_rows WHERE {lenient_int_sql('id')} IS NOT NULL GROUP BY 1),
+     v AS (SELECT t.*, CASE WHEN t.quantity > 0 AND p.price IS NOT NULL THEN t.quantity * p.price END AS value
+           FROM t LEFT JOIN p USING (product_id) WHERE t.product_id IS NOT NULL)
+SELECT product_id, count(DISTINCT id)::BIGINT AS orders, count(value)::BIGINT AS valued_orders,
+       coalesce(sum(CASE WHEN quantity > 0 THEN quantity END), 0)::BIGINT AS total_quantity, sum(value) AS total_value
+FROM v GROUP BY product_id
+"""
+
+
+def order_value_by_product(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product id the distinct orders, valued orders, total positive quantity and total order value."""
+    return customers.product_order_stats(read_table(spark, tables, "order_rows"), read_table(spark, tables, "product_rows"))
+
+
 def dq_row_count(spark: SparkSession, tables: str) -> DataFrame:
     """The order table holds at least one row."""
     rule = quality.Rule("order_rows", "row_count", min_value=1, max_value=None)

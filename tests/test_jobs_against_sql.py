@@ -21,6 +21,7 @@ CASES = [
     (source_jobs.snapshot_precheck, source_jobs.SNAPSHOT_FAILURES_SQL),
     (source_jobs.customer_order_stats, source_jobs.ORDER_STATS_SQL),
     (source_jobs.order_orphan_check, source_jobs.ORPHAN_ORDERS_SQL),
+    (source_jobs.order_value_by_product, source_jobs.PRODUCT_ORDER_STATS_SQL),
     (source_jobs.dq_row_count, source_jobs.ORDER_ROW_COUNT_RULE_SQL),
     (source_jobs.dq_not_null, source_jobs.ORDER_CUSTOMER_NOT_NULL_RULE_SQL),
     (source_jobs.dq_unique, source_jobs.ORDER_ID_UNIQUE_RULE_SQL),
