@@ -154,3 +154,16 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir, scratch):
     recs = topic_jobs.records(spark, tables)
     batch = sorted(map(tuple, scoring.score_snapshots(model, recs.where(recs.topic == "crm_customers")).collect()))
     assert streamed == batch and len(batch) > 0
+
+
+def test_split_narrows_through_several_bucket_levels(spark, monkeypatch):
+    import churnlake.operators.ml.split as sp
+
+    monkeypatch.setattr(sp, "_RANK_LIMIT", 3)
+    df = spark.range(3000).select((F.col("id") % 2).cast("int").alias("churn"), F.col("id").alias("x"))
+    out = sp.stratified_split(df, "churn").collect()
+    tests = [r for r in out if r.split == "test"]
+    assert len(out) == 3000 and len(tests) == 600
+    assert sum(r.churn for r in tests) == 300
+    again = {(r.x, r.split) for r in sp.stratified_split(df.repartition(7), "churn").collect()}
+    assert again == {(r.x, r.split) for r in out}
