@@ -31,3 +31,31 @@ def test_dedup_combines_before_the_shuffle(spark, data_dir):
     plan = _plan(silver_jobs.dedup_key_time(spark, f"{data_dir}/sf0.001"))
     # A partial aggregate sits below the exchange, so a hot key is reduced inside each task.
     assert plan.count("HashAggregate") + plan.count("SortAggregate") + plan.count("ObjectHashAggregate") >= 2
+
+
+def test_price_history_windows_per_key_slice(spark, data_dir):
+    from churnlake.plans import stream_jobs
+
+    plan = _plan(stream_jobs.product_price_history(spark, f"{data_dir}/sf0.001"))
+    # The event-level windows are partitioned by (key, slice), never by the key alone.
+    windows = [line for line in plan.split("\n") if "Window [" in line and "row_number()" in line]
+    assert windows
+    for line in windows:
+        assert "key#" in line and "slice#" in line
+
+
+def test_hour_slice_lists_only_its_folders(spark, scratch):
+    import datetime as dt
+    import os
+
+    from churnlake.plans import lake_jobs
+
+    for hour in ("2026/04/01/05", "2026/04/02/05"):
+        folder = os.path.join(scratch, "customers", *hour.split("/"))
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-1.jsonl"), "w") as fh:
+            fh.write('{"data": {"customer_id": "1"}}\n')
+    df = lake_jobs.hour_slice(spark, scratch, dt.datetime(2026, 4, 1, 0), dt.datetime(2026, 4, 1, 23))
+    files = df.inputFiles()
+    assert files and all("/2026/04/01/" in f for f in files)
+    assert [tuple(r) for r in df.collect()] == [("customers/2026/04/01/05/part-1.jsonl", 0, '{"data": {"customer_id": "1"}}')]
