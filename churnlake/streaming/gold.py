@@ -12,6 +12,7 @@ batches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +58,17 @@ class RunningGold:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write(_partials(batch), f"{self.table}/partials", batch_id)
-        ids = batch.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        if batch_id > 0:
-            seen = spark.read.parquet(f"{self.table}/ids").where(F.col("batch_id") < batch_id).select("customer_id")
-            ids = ids.join(seen, "customer_id", "left_anti")
-        _write(ids, f"{self.table}/ids", batch_id)
+        # The batch feeds two writes; read it from the source once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write(_partials(batch), f"{self.table}/partials", batch_id)
+            ids = batch.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+            if batch_id > 0:
+                seen = spark.read.parquet(f"{self.table}/ids").where(F.col("batch_id") < batch_id).select("customer_id")
+                ids = ids.join(seen, "customer_id", "left_anti")
+            _write(ids, f"{self.table}/ids", batch_id)
+        finally:
+            batch.unpersist()
         _write(self._row_upto(spark, batch_id), f"{self.table}/gold", batch_id)
 
     def _row_upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
