@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import decontam, langid, quality, toxicity
+from churnlake.llm import decontam, langid, mixing, neardup, pii, quality, toxicity
 from churnlake.llm.sampling import fold
 
 
@@ -61,3 +61,25 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity.fit(docs.where(~F.col("held_out")).join(marks, "doc_id"))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document its class of near-duplicates and its number of links."""
+    return neardup.similar_texts(table(spark, tables, "documents"))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document the personal data in it, as counts and spans."""
+    found = pii.find_identifiers(table(spark, tables, "documents").select("doc_id", "text"))
+    base = pii.KINDS[:-1]
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in base],
+        F.sha2(pii.described(base), 256).alias("base_sha256"),
+        pii.described(pii.KINDS).alias("spans"),
+    )
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """The training order of all documents, with small sources repeated up to four times."""
+    return mixing.mixture(table(spark, tables, "documents")).select("doc_id", "source", "pass", "block", "position")

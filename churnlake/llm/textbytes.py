@@ -78,6 +78,14 @@ def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.full(1 << bits, f, np.uint64)) for f in (_FACTOR, _INVERSE))
 
 
+def power_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of a polynomial hash, and the factors that move a difference of two sums to position 0."""
+    powers, inverses = _power_tables(max(22, int(len(values)).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return sums, inverses
+
+
 def mix(keys: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly over all bits."""
     keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -100,9 +108,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> W
     """The words of every text. A key is a polynomial hash of the word's mapped bytes."""
     mapped = letters[data]
     start, end = word_ranges(mapped, offsets)
-    powers, inverses = _power_tables(max(22, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mapped * powers[: len(data)], out=sums[1:])
+    sums, inverses = power_sums(mapped)
     key = mix((sums[end] - sums[start]) * inverses[start])
     return Words(start, end, key, np.searchsorted(start, offsets))
 
