@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import decontam, langid, mixing, neardup, pii, quality, toxicity
+from churnlake.llm import decontam, langid, maxent, mixing, nearest, neardup, pii, quality, toxicity
 from churnlake.llm.sampling import fold
 
 
@@ -83,3 +83,13 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """The training order of all documents, with small sources repeated up to four times."""
     return mixing.mixture(table(spark, tables, "documents")).select("doc_id", "source", "pass", "block", "position")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """The log10 probability of every document under models learned from nine tenths of them."""
+    return maxent.score(table(spark, tables, "documents"), fold(F.col("doc_id"), 10) != 0)

@@ -49,7 +49,7 @@ WORD_BYTES = letter_table(LOWER + "0123456789")
 LETTER_BYTES = letter_table(LOWER)
 #: Everything but white space.
 TOKEN_BYTES = letter_table("".join(chr(c) for c in range(1, 128) if c != 32 and not 9 <= c <= 13))
-TOKEN_BYTES[0] = 1
+TOKEN_BYTES[0] = 128  # a byte that never follows an ASCII character
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
