@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _pair(a: Column | str, b: Column | str) -> Column:
+    return F.struct(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+
+
 def _contract(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's larger (or smaller) neighbours to the smallest node in reach."""
-    both = edges.select("a", "b").union(edges.select("b", "a")) if larger else edges
-    least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("root"))
-    joined = both.join(least, both.a == least.node)
     if larger:
-        moved = joined.where("b > a").select("b", F.col("root").alias("r"))
+        both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        edges = edges.select(F.inline(both))
+    least = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("root"))
+    joined = edges.join(least, edges.a == least.node)
+    if larger:
+        moved = joined.where("b > a").select(F.inline(F.array(_pair("b", "root"))))
     else:
-        moved = joined.select("b", F.col("root").alias("r")).union(joined.select("a", F.col("root").alias("r")))
-    moved = moved.toDF("x", "y").where("x <> y")
-    return moved.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+        moved = joined.select(F.inline(F.array(_pair("b", "root"), _pair("a", "root"))))
+    return moved.where("a <> b").distinct()
 
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:

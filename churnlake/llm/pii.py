@@ -113,17 +113,17 @@ def trusted_fields(documents: DataFrame, text: str = "text") -> list[str]:
     for kind, pattern in _PATTERNS.items():
         seed = seed | _valid(kind, F.regexp_extract("value", pattern, 0)) & F.col("value").rlike(pattern)
     folder = job_root(documents.sparkSession, "fields")
-    fields.distinct().withColumn("seed", seed.cast("double")).write.parquet(folder)
-    graph = documents.sparkSession.read.schema("name string, value string, seed double").parquet(folder)
+    fields.distinct().withColumn("seed", seed.cast("double")).write.parquet(f"{folder}/graph")
+    graph = documents.sparkSession.read.schema("name string, value string, seed double").parquet(f"{folder}/graph")
     total = graph.agg(F.coalesce(F.sum("seed"), F.lit(0.0))).first()[0]
-    # the names that could ever be trusted; they are few enough to score in memory of every task
     names = graph.groupBy("name").agg(F.avg("seed").alias("trust"), F.sum("seed").alias("seeds"))
-    names = names.where(F.col("seeds") >= max(SEEDS, SEED_SHARE * total))
-    for _ in range(ROUNDS):
-        linked = graph.join(names.select("name", "trust"), "name")
+    names = names.where(F.col("seeds") >= max(SEEDS, SEED_SHARE * total)).select("name", "trust")
+    for turn in range(ROUNDS):
+        names.write.parquet(f"{folder}/names{turn}")
+        names = documents.sparkSession.read.schema("name string, trust double").parquet(f"{folder}/names{turn}")
+        linked = graph.join(names, "name")
         values = linked.groupBy("value").agg(F.greatest(F.max("seed"), F.avg("trust")).alias("belief"))
-        scored = linked.select("name", "value", "seed").join(values, "value").groupBy("name")
-        names = scored.agg(F.avg("belief").alias("trust"), F.sum("seed").alias("seeds"))
+        names = linked.select("name", "value").join(values, "value").groupBy("name").agg(F.avg("belief").alias("trust"))
     return sorted(r["name"] for r in names.where(F.col("trust") >= CONFIDENCE).select("name").collect())
 
 

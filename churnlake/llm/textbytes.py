@@ -73,14 +73,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.full(1 << bits, f, np.uint64)) for f in (_FACTOR, _INVERSE))
 
 
 def power_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums of a polynomial hash, and the factors that move a difference of two sums to position 0."""
-    powers, inverses = _power_tables(max(22, int(len(values)).bit_length()))
+    bits = int(len(values)).bit_length()
+    powers, inverses = _power_tables(16 if bits <= 16 else max(22, bits))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
     return sums, inverses
