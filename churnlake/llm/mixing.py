@@ -104,7 +104,7 @@ def mixture(
         F.sum("d.tokens").alias("tokens"), F.first((F.col("passes") - F.col("whole")) * F.col("s.tokens")).alias("budget")
     )
     upto = slots.selectExpr("*", "sum(tokens) over (partition by source order by slot) as upto")
-    cuts = upto.where(F.col("upto") <= F.col("budget")).groupBy("source").agg((F.max("slot") + 1).alias("cut"))
+    cuts = upto.where("upto <= budget and budget > 0").groupBy("source").agg((F.max("slot") + 1).alias("cut"))
     plan = sources.join(cuts.withColumnRenamed("source", "cut_source"), F.col("source").eqNullSafe(F.col("cut_source")), "left")
     plan = plan.select("source", "passes", "whole", F.coalesce("cut", F.lit(0)).alias("cut"), "tokens")
     plan.write.parquet(f"{folder}/plan")

@@ -81,19 +81,16 @@ def text_features(column: pa.Array) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros((0, _WIDTH))
 
 
-def _features(rows: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels (null: -1) of a bounded frame, computed in the tasks."""
+def _features(rows: DataFrame, text: str) -> np.ndarray:
+    """Features of a bounded frame, computed in the tasks."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = text_features(batch.column(0).fill_null("")).astype(np.float32)
-            flat = pa.array([v.tobytes() for v in x], pa.binary())
-            yield pa.RecordBatch.from_arrays([flat, batch.column(1)], ["x", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in x], pa.binary())], ["x"])
 
-    found = rows.selectExpr(f"`{text}`", "coalesce(cast(label as int), -1)").mapInArrow(describe, "x binary, label int")
-    found = found.toArrow()
-    x = np.frombuffer(b"".join(found.column("x").to_pylist()), np.float32).reshape(found.num_rows, -1)
-    return x.astype(np.float64), found.column("label").to_numpy()
+    found = rows.select(text).mapInArrow(describe, "x binary").toArrow().column("x").to_pylist()
+    return np.frombuffer(b"".join(found), np.float32).reshape(len(found), _WIDTH).astype(np.float64)
 
 
 def fit(
@@ -111,8 +108,7 @@ def fit(
     ``prior`` is the share of good texts among the unlabelled ones. With no
     positives or no unlabelled texts every text scores ``prior``.
     """
-    sides = [bounded_sample(side, key).selectExpr(f"`{text}`", "null as label") for side in (positives, unlabelled)]
-    good, rest = (_features(side, text)[0] for side in sides)
+    good, rest = (_features(bounded_sample(side, key), text) for side in (positives, unlabelled))
     if not len(good) or not len(rest):
         p = min(max(prior, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(_WIDTH), float(np.log(p / (1 - p))), np.zeros(_WIDTH), np.ones(_WIDTH), prior)
