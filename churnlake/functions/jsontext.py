@@ -21,6 +21,15 @@ from pyspark.sql.types import (
 
 
 _NUMBERS = (ByteType, ShortType, IntegerType, LongType)
+_STRICT = {"allowSingleQuotes": "false"}
+
+#: Everything up to the next number outside strings, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]|-(?![0-9])|"(?:[^"\\]|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[\s,\]}]|\z)"
+)
+#: Numbers that a parser may write differently: a trailing zero, an exponent, or many digits.
+_REWRITTEN = r"\.[0-9]*0(?![0-9])|[0-9][eE]|[0-9.]{15}"
 
 
 def as_col(c: Column | str) -> Column:
@@ -44,9 +53,16 @@ def utf8_round_trip(b: Column | str) -> Column:
 
 
 def is_json(text: Column | str) -> Column:
-    """True when the text parses as one JSON value (NaN and Infinity tokens allowed)."""
+    """True when the text is exactly one JSON value (NaN and Infinity tokens allowed, repeated keys too).
+
+    The text is parsed as the first of two array elements. If anything follows
+    the value, or it is cut short, the second one, which no text can name
+    beforehand, is not where it should be.
+    """
     t = as_col(text)
-    return F.when(t.isNotNull(), F.from_json(t, "variant").isNotNull())
+    mark = F.xxhash64(t).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    return F.when(t.isNotNull(), F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False)))
 
 
 def json_scalar(c: Column, dtype: DataType) -> Column:
@@ -63,7 +79,7 @@ def json_scalar(c: Column, dtype: DataType) -> Column:
         body = c.cast("string")
     else:
         # Strings (and anything else) get JSON escaping from to_json.
-        body = F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+        body = F.regexp_extract(F.to_json(F.array(c)), r"(?s)^\[(.*)\]\z", 1)
     return F.coalesce(body, F.lit("null"))
 
 
@@ -86,23 +102,39 @@ def json_row(schema: StructType) -> Column:
     return json_object((f.name, F.col(f.name), f.dataType) for f in schema.fields)
 
 
+def _with_exact_text(typed: Column, exact: Column, dtype: DataType) -> Column:
+    """``typed`` with its text fields taken from ``exact``, unless they hold an object or array."""
+    if isinstance(dtype, StructType):
+        fields = [_with_exact_text(typed[f.name], exact[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(typed.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, StringType):
+        return F.when(typed.rlike(r"^[\[{]"), typed).otherwise(exact)
+    return typed
+
+
 def parse_json_object(text: Column | str, schema: StructType) -> Column:
     """Parse text as one JSON object against ``schema``; text that is not valid JSON gives NULL.
 
-    Spark's lenient parser may return fields read before a syntax error; here
-    such text gives NULL instead. Each row is parsed once with a corrupt-record
-    field; only rows it flags (broken text, or a value that does not fit its
-    field) are parsed again to tell the two apart, and a value that does not
-    fit leaves just that field NULL. The result carries one extra field,
+    A value that does not fit its field leaves just that field NULL, and a
+    number in a text field keeps its literal text (``12.50``, ``1e3``). Valid
+    objects are parsed once; only rows with a misfit or with a number that the
+    parser would rewrite are parsed again. The result carries one extra field,
     ``_corrupt``, which is always NULL.
     """
     t = as_col(text)
     flagged = StructType(schema.fields + [StructField("_corrupt", StringType(), True)])
-    first = F.from_json(t, flagged, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    # Parsed again without the corrupt-record option, "_corrupt" is an absent field: NULL.
-    second = F.from_json(t, flagged, {"mode": "PERMISSIVE"})
-    is_object = F.from_json(t, "variant").isNotNull() & F.ltrim(t).startswith("{")
-    return F.when(first["_corrupt"].isNull(), first).when(is_object, second)
+    # Text after the object would break the outer object, whose last field proves that all was read.
+    mark = F.xxhash64(t).cast("string")
+    outer = StructType([StructField("v", schema), StructField("end", StringType()), flagged["_corrupt"]])
+    wrapped = F.concat(F.lit('{"v":'), t, F.lit(',"end":"'), mark, F.lit('"}'))
+    first = F.from_json(wrapped, outer, _STRICT | {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    whole = first["_corrupt"].isNull() & (first["end"] == mark) & first["v"].isNotNull()
+    values = F.struct(*[first["v"][f.name].alias(f.name) for f in schema.fields], F.lit(None).cast("string").alias("_corrupt"))
+    # Parsed without the corrupt-record option, "_corrupt" is an absent field: NULL.
+    second = F.from_json(t, flagged, _STRICT | {"mode": "PERMISSIVE"})
+    parsed = F.when(whole, values).when(is_json(t) & F.ltrim(t).startswith("{"), second)
+    exact = F.from_json(F.regexp_replace(t, _NEXT_NUMBER, '$1"$2"'), flagged, _STRICT | {"mode": "PERMISSIVE"})
+    return F.when(t.rlike(_REWRITTEN), _with_exact_text(parsed, exact, flagged)).otherwise(parsed)
 
 
 def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:

@@ -146,14 +146,14 @@ def churn_request_scoring(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Save the trained model twice, load the latest version in a new session, and compare its scores."""
+    """Train and save a model, load it back, and compare its scores with those of the fitted model itself."""
     root = job_root(spark, "registry")
     frame_silver = silver(spark, tables)
-    churn.train_and_evaluate(spark, frame_silver, root, job_root(spark, "training"))
-    in_memory, _ = registry.load_latest(spark, root, churn.MODEL_NAME)
-    version = registry.save_version(spark, in_memory, root, churn.MODEL_NAME)
+    fitted: list = []
+    churn.train_and_evaluate(spark, frame_silver, root, job_root(spark, "training"), keep=fitted.append)
+    in_memory = fitted[0]
     other = spark.newSession()
-    loaded = registry.load_version(root, churn.MODEL_NAME, version)
+    loaded, version = registry.load_latest(other, root, churn.MODEL_NAME)
     keys = ["request_id", "record_index"]
     a = score_requests(in_memory, requests_table(spark, tables))
     b = score_requests(loaded, read_table(other, tables, "score_requests"))

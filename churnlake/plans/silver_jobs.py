@@ -13,7 +13,7 @@ from churnlake.functions.jsontext import json_row
 from churnlake.operators import customers, kpis, quality
 from churnlake.schemas import SILVER, SILVER_COLUMNS
 from churnlake.sources.layers import read_table, write_json
-from churnlake.workspace import lake_root
+from churnlake.workspace import job_root
 
 # Reference SQL (DuckDB) of the KPI measures; NaN is a value, so a NaN makes its mean NaN.
 _KPI_SELECT = """
@@ -112,7 +112,7 @@ def publish_gold(spark: SparkSession, silver_df: DataFrame, gold_path: str) -> D
 
 def silver_to_gold(spark: SparkSession, tables: str) -> DataFrame:
     """The ten customer KPIs of silver as one row, published as the gold JSON dataset."""
-    return publish_gold(spark, silver(spark, tables), f"{lake_root(spark)}/gold/customers_kpis")
+    return publish_gold(spark, silver(spark, tables), f"{job_root(spark, 'gold')}/customers_kpis")
 
 
 def gold_kpis_by_country(spark: SparkSession, tables: str) -> DataFrame:
@@ -176,8 +176,8 @@ def silver_quality_suite(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_quality_report(spark: SparkSession, results: DataFrame) -> DataFrame:
-    """Write the rule results as the JSON report of the lake (replacing the last one) and return them as written."""
-    path = f"{lake_root(spark)}/reports/customers_validation"
+    """Write the rule results as a JSON report in a folder of this run and return them as written."""
+    path = f"{job_root(spark, 'reports')}/customers_validation"
     quality.write_report(results, path)
     return spark.read.schema(results.schema).json(path)
 
@@ -203,9 +203,3 @@ def conditional_time_rules(df: DataFrame, variant: str) -> DataFrame:
         "status",
         (F.col("status") == "skipped").alias("warning"),
     )
-
-
-def dq_conditional(spark: SparkSession, tables: str) -> DataFrame:
-    """Change-time rules on silver as given, applied only when ts_ms exists and holds a value."""
-    return conditional_time_rules(silver(spark, tables), "given")
-

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TableStore:
-    """Where source tables live: a JDBC database, or catalog tables under ``location``."""
+    """Where source tables live: a JDBC database, or tables of a catalog database of their own under ``location``."""
 
     location: str | None = None
+    database: str = "churnlake_sources"
     jdbc_url: str | None = None
     jdbc_properties: dict[str, str] = field(default_factory=dict)
 
@@ -45,8 +46,10 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, store: TableSto
             store.jdbc_url, name, properties=dict(store.jdbc_properties)
         )
         return
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    text.write.mode("overwrite").format("parquet").option("path", store.table_path(name)).saveAsTable(name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {store.database}")
+    table = f"{store.database}.{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    text.write.mode("overwrite").format("parquet").option("path", store.table_path(name)).saveAsTable(table)
 
 
 def read_snapshot(
@@ -67,7 +70,7 @@ def read_snapshot(
         preds = slice_predicates(f'"{slice_key or columns[0]}"', slices)
         df = spark.read.jdbc(store.jdbc_url, name, predicates=preds, properties=dict(store.jdbc_properties))
         return df.select(*columns)
-    return spark.table(name).select(*columns)
+    return spark.table(f"{store.database}.{name}").select(*columns)
 
 
 def slice_predicates(key: str, slices: int) -> list[str]:

@@ -92,7 +92,7 @@ class ChangeMerge:
     so a batch replayed after a failure is written once. The current table
     is the last event per key over the newest base and the batches logged
     after it, deletes removed; it does not depend on how the stream was cut
-    into batches. Every ``compact_every`` batches the current rows are
+    into batches. Every ``compact_every`` batches the last events are
     written as a new base (``<table>/base/upto=<n>``), so reads stay bounded
     by the table size plus the recent log.
     """
@@ -102,6 +102,12 @@ class ChangeMerge:
         self.table = table
         self.compact_every = compact_every
 
+    def _read(self, spark: SparkSession, path: str, more: str = "") -> DataFrame:
+        """Logged events; the declared schema also covers folders in which no event was written."""
+        fields = "".join(f"`{f}` string, " for f in self.fields)
+        schema = f"key string, op string, {fields}ts_ms bigint, partition int, offset bigint{more}"
+        return spark.read.schema(schema).parquet(path)
+
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = latest_events(change_events(batch, self.fields))
         (
@@ -128,7 +134,7 @@ class ChangeMerge:
         return sorted(int(n.split("=")[1]) for n in done if fs.exists(path.suffix(f"/{n}/_SUCCESS")))
 
     def _events(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        log = spark.read.parquet(f"{self.table}/changes")
+        log = self._read(spark, f"{self.table}/changes", ", batch_id int")
         if upto is not None:
             log = log.where(F.col("batch_id") <= upto)
         bases = self._bases(spark)
@@ -136,13 +142,15 @@ class ChangeMerge:
         if not bases:
             return log.drop("batch_id")
         newest = bases[-1]
-        base = spark.read.parquet(f"{self.table}/base/upto={newest}")
+        base = self._read(spark, f"{self.table}/base/upto={newest}")
         return base.unionByName(log.where(F.col("batch_id") > newest).drop("batch_id"))
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the last live event per key over batches up to ``upto`` as a new base."""
-        live = latest_events(self._events(spark, upto)).where(F.col("op") != "d")
-        live.write.mode("overwrite").parquet(f"{self.table}/base/upto={upto}")
+        """Write the last event per key over batches up to ``upto`` as a new base.
+
+        Deletes stay in it, so that an older event arriving later cannot bring a key back.
+        """
+        latest_events(self._events(spark, upto)).write.mode("overwrite").parquet(f"{self.table}/base/upto={upto}")
 
     def current(self, spark: SparkSession) -> DataFrame:
         return current_table(self._events(spark), self.fields)

@@ -64,7 +64,7 @@ class RunningGold:
             _write(_partials(batch), f"{self.table}/partials", batch_id)
             ids = batch.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
             if batch_id > 0:
-                seen = spark.read.parquet(f"{self.table}/ids").where(F.col("batch_id") < batch_id).select("customer_id")
+                seen = spark.read.schema("customer_id int, batch_id int").parquet(f"{self.table}/ids").where(F.col("batch_id") < batch_id).select("customer_id")
                 ids = ids.join(seen, "customer_id", "left_anti")
             _write(ids, f"{self.table}/ids", batch_id)
         finally:
@@ -83,7 +83,7 @@ class RunningGold:
         for out in _MEANS:
             sums.append(F.try_divide(F.sum(f"{out}_sum"), F.sum(f"{out}_n")).cast("double").alias(out))
         totals = p.agg(*sums)
-        ids = spark.read.parquet(f"{self.table}/ids").where(F.col("batch_id") <= batch_id)
+        ids = spark.read.schema("customer_id int, batch_id int").parquet(f"{self.table}/ids").where(F.col("batch_id") <= batch_id)
         distinct = ids.agg(F.count(F.lit(1)))
         return totals.withColumn("customers_distinct", distinct.scalar()).select(*GOLD_COLUMNS)
 

@@ -48,7 +48,8 @@ class WindowTable:
         )
 
     def current(self, spark: SparkSession) -> DataFrame:
-        updates = spark.read.parquet(f"{self.table}/updates")
+        schema = "topic string, window_start timestamp, window_end timestamp, records bigint, batch_id int"
+        updates = spark.read.schema(schema).parquet(f"{self.table}/updates")
         latest = first_by(updates, ["topic", "window_start"], [Key("batch_id", descending=True)])
         return latest.select("topic", "window_start", "window_end", "records")
 

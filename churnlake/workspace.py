@@ -36,8 +36,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/churnlake/{name}/{uuid.uuid4().hex}"
-
-
-def lake_root(spark: SparkSession) -> str:
-    """The default lake folder (silver, gold, reports), replaced in place by the jobs that own each layer."""
-    return f"{checkpoint_root(spark)}/churnlake/lake"
