@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm import decontam, langid, maxent, mixing, nearest, neardup, pii, quality, toxicity
-from churnlake.llm.sampling import fold
+from churnlake.llm.sampling import bounded_sample, fold
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -57,8 +57,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labelled ones."""
     held_out = fold(F.col("doc_id"), 4) == 2
     docs = table(spark, tables, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    marks = table(spark, tables, "labels").select("doc_id", "toxic").distinct()
-    model = toxicity.fit(docs.where(~F.col("held_out")).join(marks, "doc_id"))
+    marks = table(spark, tables, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
+    # the sample is bounded, so it goes to the texts rather than all texts to it
+    model = toxicity.fit(docs.join(F.broadcast(bounded_sample(marks, "doc_id")), "doc_id"))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
