@@ -113,7 +113,7 @@ def logistic_predict(spark: SparkSession, tables: str) -> DataFrame:
 def churn_model_training(spark: SparkSession, tables: str, registry_root: str | None = None) -> DataFrame:
     """Train, evaluate, log and save a new version of the churn model."""
     root = registry_root or job_root(spark, "registry")
-    return churn.train_and_evaluate(spark, silver(spark, tables), root, job_root(spark, "training"))
+    return churn.train_and_evaluate(spark, silver(spark, tables), root)
 
 
 def _trained_registry(spark: SparkSession, tables: str) -> str:
@@ -150,7 +150,7 @@ def model_save_load(spark: SparkSession, tables: str) -> DataFrame:
     root = job_root(spark, "registry")
     frame_silver = silver(spark, tables)
     fitted: list = []
-    churn.train_and_evaluate(spark, frame_silver, root, job_root(spark, "training"), keep=fitted.append)
+    churn.train_and_evaluate(spark, frame_silver, root, keep=fitted.append)
     in_memory = fitted[0]
     other = spark.newSession()
     loaded, version = registry.load_latest(other, root, churn.MODEL_NAME)
@@ -170,5 +170,5 @@ def run_log(spark: SparkSession, tables: str) -> DataFrame:
     root = job_root(spark, "registry")
     s = silver(spark, tables)
     for _ in range(2):
-        churn.train_and_evaluate(spark, s, root, job_root(spark, "training"))
+        churn.train_and_evaluate(spark, s, root)
     return registry.runs(spark, root)

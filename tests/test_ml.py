@@ -18,18 +18,15 @@ def test_exact_median_interpolates(spark):
     assert exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None
 
 
-def test_exact_median_large_and_repeated(spark):
-    import churnlake.operators.ml.selection as sel
-
-    old = sel.FINAL_BRACKET_ROWS
-    sel.FINAL_BRACKET_ROWS = 500  # force the narrowing passes
-    try:
-        df = spark.range(20001).select(((F.col("id") * 7919) % 20001).cast("double").alias("v"))
-        assert exact_median(df, "v") == 10000.0
-        rep = spark.range(10000).select((F.col("id") % 3).cast("double").alias("v"))
-        assert exact_median(rep, "v") == float(np.median([i % 3 for i in range(10000)]))
-    finally:
-        sel.FINAL_BRACKET_ROWS = old
+def test_exact_median_takes_several_rounds(spark):
+    # A coarse sketch leaves many candidates, so the search has to narrow down.
+    df = spark.range(20001).select(((F.col("id") * 7919) % 20001).cast("double").alias("v"))
+    assert exact_median(df, "v", accuracy=20) == 10000.0
+    assert exact_median(df.where("v > 0"), "v", accuracy=20) == 10000.5
+    repeated = spark.range(10000).select((F.col("id") % 3).cast("double").alias("v"))
+    assert exact_median(repeated, "v", accuracy=20) == float(np.median([i % 3 for i in range(10000)]))
+    wide = spark.createDataFrame([(x,) for x in (-math.inf, -1e300, 0.0, 1e-300, 5.0, 1e300, math.inf)], "v double")
+    assert exact_median(wide, "v", accuracy=2) == 1e-300
 
 
 def test_mode_prefers_smallest_on_ties(spark):
@@ -113,7 +110,7 @@ def test_logistic_fit_matches_newton_solution(spark, data_dir):
 def test_saved_model_scores_like_in_memory(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     silver = silver_jobs.silver(spark, tables)
-    result = churn.train_and_evaluate(spark, silver, scratch, f"{scratch}/work").first()
+    result = churn.train_and_evaluate(spark, silver, scratch).first()
     assert result.model_version == 1 and result.n_train + result.n_test == training_frame(silver).count()
     model, version = registry.load_latest(spark, scratch, churn.MODEL_NAME)
     assert registry.save_version(spark, model, scratch, churn.MODEL_NAME) == 2
@@ -144,7 +141,7 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir, scratch):
 
     tables = f"{data_dir}/sf0.001"
     silver = silver_jobs.silver(spark, tables)
-    churn.train_and_evaluate(spark, silver, scratch, f"{scratch}/work")
+    churn.train_and_evaluate(spark, silver, scratch)
     model, _ = registry.load_latest(spark, scratch, churn.MODEL_NAME)
     q = scoring.run_stream_scoring(
         spark, stream_jobs.topic_log(tables), "crm_customers", model, f"{scratch}/out", f"{scratch}/ck", Trigger(available_now=True)
@@ -156,10 +153,12 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir, scratch):
     assert streamed == batch and len(batch) > 0
 
 
-def test_split_narrows_through_several_bucket_levels(spark, monkeypatch):
+def test_split_finds_its_cut_in_several_rounds(spark, monkeypatch):
+    from functools import partial
+
     import churnlake.operators.ml.split as sp
 
-    monkeypatch.setattr(sp, "_RANK_LIMIT", 3)
+    monkeypatch.setattr(sp, "locate", partial(sp.locate, accuracy=10))
     df = spark.range(3000).select((F.col("id") % 2).cast("int").alias("churn"), F.col("id").alias("x"))
     out = sp.stratified_split(df, "churn").collect()
     tests = [r for r in out if r.split == "test"]
@@ -167,3 +166,18 @@ def test_split_narrows_through_several_bucket_levels(spark, monkeypatch):
     assert sum(r.churn for r in tests) == 300
     again = {(r.x, r.split) for r in sp.stratified_split(df.repartition(7), "churn").collect()}
     assert again == {(r.x, r.split) for r in out}
+
+
+def test_split_cuts_through_copies_of_one_row(spark):
+    """Copies of one row are shared out exactly, in one scan of the written rows, without a window or shuffle."""
+    df = spark.range(5000).select(
+        F.when(F.col("id") % 5 == 0, 1).otherwise(0).alias("churn"), F.when(F.col("id") % 50 == 1, F.col("id")).alias("x")
+    )
+    out = stratified_split(df, "churn")
+    counts = {tuple(r) for r in out.where("split = 'test'").groupBy("churn").count().collect()}
+    assert counts == {(0, 800), (1, 200)}
+    assert sorted(map(tuple, stratified_split(df.repartition(3), "churn").collect()), key=repr) == sorted(
+        map(tuple, out.collect()), key=repr
+    )
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Window" not in plan and "Exchange" not in plan
