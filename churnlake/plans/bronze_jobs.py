@@ -42,20 +42,22 @@ def bronze_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
     return lateness_profile(bronze_lines(spark, tables))
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(reader-schema rows of the good lines, quarantined lines with a reason)."""
-    tagged = refine.tag_lines(lines)
-    bad = tagged.where(F.col("reason").isNotNull()).drop("bronze")
-    return refine.good_bronze(tagged), bad
+def quarantine_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Split bronze lines below ``root``: (quarantined lines with a reason, silver rows of the good ones).
+
+    The lines are parsed once, into a table of their parses that both results read.
+    """
+    write_parquet(refine.tag_lines(lines), f"{root}/parsed")
+    parsed = lines.sparkSession.read.parquet(f"{root}/parsed")
+    bad = parsed.where(F.col("reason").isNotNull())
+    write_parquet(bad.select("object_path", "line_no", "line", "reason"), f"{root}/quarantine")
+    write_parquet(refine.bronze_to_silver_frame(refine.good_bronze(parsed)), f"{root}/silver")
+    return tuple(lines.sparkSession.read.parquet(f"{root}/{name}") for name in ("quarantine", "silver"))
 
 
 def quarantine_bad_bronze(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze lines that cannot give a keyed silver row, written to a quarantine table; good lines go on to silver."""
-    root = job_root(spark, "quarantine")
-    good, bad = split_quarantine(bronze_lines(spark, tables))
-    write_parquet(bad.select("object_path", "line_no", "line", "reason"), f"{root}/quarantine")
-    write_parquet(refine.bronze_to_silver_frame(good), f"{root}/silver")
-    return spark.read.parquet(f"{root}/quarantine")
+    return quarantine_lines(bronze_lines(spark, tables), job_root(spark, "quarantine"))[0]
 
 
 def flatten_typed(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import customers
 from churnlake.operators.ml import model as churn
-from churnlake.operators.ml import prep, registry
+from churnlake.operators.ml import drift, prep, registry
 from churnlake.operators.ml.frame import present_features, training_frame as frame_of
 from churnlake.operators.ml.requests import rejected_requests, request_records
 from churnlake.operators.ml.selection import approx_median
@@ -40,6 +40,22 @@ MODE_FILLS_SQL = " UNION ALL ".join(
     for c in CATEGORICAL_FEATURES
 )
 
+CHURN_DRIFT_SQL = """
+WITH labelled AS (SELECT *, floor(ts_ms / 3600000.0) AS hour FROM customer_versions WHERE churn IN (0, 1)),
+     latest AS (SELECT min(hour) AS first_hour FROM (
+                  SELECT DISTINCT hour FROM labelled WHERE hour IS NOT NULL ORDER BY hour DESC LIMIT 24)),
+     tagged AS (SELECT *, coalesce(hour >= first_hour, false) AS recent FROM labelled, latest),
+     figures AS (
+""" + " UNION ALL ".join(
+    f"SELECT '{measure}' AS measure, count(x) FILTER (NOT recent) AS training_rows, "
+    f"avg(x) FILTER (NOT recent) AS training_mean, count(x) FILTER (recent) AS recent_rows, "
+    f"avg(x) FILTER (recent) AS recent_mean "
+    f"FROM (SELECT recent, CASE WHEN NOT isnan({column}::DOUBLE) THEN {column}::DOUBLE END AS x FROM tagged)"
+    for measure, column in drift.MEASURES.items()
+) + """)
+SELECT *, abs(recent_mean - training_mean) > 0.1 * abs(training_mean) AS drifted FROM figures
+"""
+
 
 def training_frame(spark: SparkSession, tables: str) -> DataFrame:
     """The labelled churn training frame of silver."""
@@ -172,3 +188,17 @@ def run_log(spark: SparkSession, tables: str) -> DataFrame:
     for _ in range(2):
         churn.train_and_evaluate(spark, s, root)
     return registry.runs(spark, root)
+
+
+def customer_churn_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Churn rate and feature means of the latest 24 silver hours against those logged for the rows before.
+
+    The verdict, to retrain or not, is logged beside the figures.
+    """
+    root = job_root(spark, "registry")
+    earlier, recent = drift.split_recent(silver(spark, tables))
+    run_id = drift.log_profile(spark, root, earlier, churn.EXPERIMENT)
+    report = drift.compare(spark, root, run_id, recent)
+    verdict = {"compared_with": run_id, "retrain": str(drift.needs_retraining(report)).lower()}
+    registry.log_run(spark, root, churn.EXPERIMENT, "drift_check", verdict, {})
+    return report

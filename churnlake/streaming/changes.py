@@ -15,6 +15,7 @@ from churnlake.functions.jsontext import as_col, parse_json_object, parsed_once
 from churnlake.operators.ordering import Key, first_by
 from churnlake.sources.topics import TopicLog, stream_topics
 from churnlake.streaming.runner import Trigger, start
+from churnlake.workspace import job_root
 
 
 def _event_schema(fields: list[str]) -> StructType:
@@ -230,20 +231,20 @@ def price_history(events: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> Data
     starts = upsert & (~open_before | ~F.col("price").eqNullSafe(prev_price))
     ev = ev.withColumn("starts", starts).withColumn("ends_prev", open_before & ((F.col("op") == "d") | starts))
     ev = ev.withColumn("end_ts", F.when(F.col("ends_prev"), F.col("ts_ms")))
+    # From here on only events that start or end a version matter.
+    ev = ev.where(F.col("starts") | F.col("ends_prev"))
     # Local running count of starts, and the nearest later version end inside the slice.
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = Window.partitionBy("key", "slice").orderBy(F.desc("offset"), F.desc("partition")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ev = ev.withColumn("cs", F.sum(F.col("starts").cast("int")).over(running)).withColumn(
+    numbered = ev.withColumn("cs", F.sum(F.col("starts").cast("int")).over(running)).withColumn(
         "next_end", F.last("end_ts", ignorenulls=True).over(later)
     )
     # Per slice: starts before it (version offset) and the first version end after it.
-    first_end = first_by(ev.where("ends_prev"), ["key", "slice"], [Key("offset"), Key("partition")], keep=["ts_ms"])
-    per_slice = (
-        ev.groupBy("key", "slice")
-        .agg(F.sum(F.col("starts").cast("int")).alias("n_starts"))
-        .join(first_end.withColumnRenamed("ts_ms", "first_end"), ["key", "slice"], "left")
+    end = F.when(F.col("end_ts").isNotNull(), F.struct("offset", "partition", "end_ts"))
+    per_slice = ev.groupBy("key", "slice").agg(
+        F.count_if("starts").alias("n_starts"), F.min(end)["end_ts"].alias("first_end")
     )
     before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("key").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
@@ -253,7 +254,7 @@ def price_history(events: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> Data
         F.coalesce(F.sum("n_starts").over(before), F.lit(0)).alias("v_base"),
         F.last("first_end", ignorenulls=True).over(after).alias("end_after"),
     )
-    versions = ev.where("starts").join(carry, ["key", "slice"])
+    versions = numbered.where("starts").join(carry, ["key", "slice"])
     valid_to = F.coalesce(F.col("next_end"), F.col("end_after"))
     return versions.select(
         F.col("key").alias("id"),
@@ -266,6 +267,12 @@ def price_history(events: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> Data
 
 
 def product_price_history(records: DataFrame) -> DataFrame:
-    """Price versions of every product from the product change topic."""
-    return price_history(change_events(records, ["id", "name", "price"]))
+    """Price versions of every product from the product change topic.
 
+    The records are parsed once, into a table of slim events in a folder of this
+    run, which every step of the history reads.
+    """
+    spark = records.sparkSession
+    events = f"{job_root(spark, 'price_history')}/events"
+    change_events(records, ["id", "price"]).write.parquet(events)
+    return price_history(spark.read.parquet(events))

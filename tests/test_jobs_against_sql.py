@@ -30,6 +30,7 @@ CASES = [
     (ml_jobs.training_frame, ml_jobs.TRAINING_FRAME_SQL),
     (ml_jobs.impute_median, ml_jobs.MEDIAN_FILLS_SQL),
     (ml_jobs.impute_mode, ml_jobs.MODE_FILLS_SQL),
+    (ml_jobs.customer_churn_drift, ml_jobs.CHURN_DRIFT_SQL),
 ]
 
 

@@ -42,6 +42,8 @@ def test_price_history_windows_per_key_slice(spark, data_dir):
     assert windows
     for line in windows:
         assert "key#" in line and "slice#" in line
+    # The final plan reads stored events; it parses no message.
+    assert plan.count("FileScan") <= 4 and "from_json" not in plan
 
 
 def test_hour_slice_lists_only_its_folders(spark, scratch):
