@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.casts import LENIENT_CASTS, STRICT_CASTS, STRICT_CHECKS, lenient_double, lenient_int
@@ -69,14 +69,49 @@ def dedup_key_time(silver: DataFrame) -> DataFrame:
     return first_by(silver, ["customer_id", "ts_ms"], ascending(rest), keep=rest).select(*SILVER_COLUMNS)
 
 
+# Latest version first: greatest ts_ms, untimed rows last, ties to the smallest remaining columns.
+LATEST_FIRST = [Key("ts_ms", descending=True, nulls_last=True)] + ascending(
+    [c for c in SILVER_COLUMNS if c not in ("customer_id", "ts_ms")]
+)
+
+
 def current_state(silver: DataFrame) -> DataFrame:
     """Latest version of each customer (greatest ts_ms, untimed rows last); customers whose latest op is 'd' are removed."""
-    rest = [c for c in SILVER_COLUMNS if c not in ("customer_id", "ts_ms")]
-    keys = [Key("ts_ms", descending=True, nulls_last=True)] + ascending(rest)
-    latest = first_by(silver, ["customer_id"], keys, keep=[c for c in SILVER_COLUMNS if c != "customer_id"])
+    latest = first_by(silver, ["customer_id"], LATEST_FIRST, keep=[c for c in SILVER_COLUMNS if c != "customer_id"])
     return latest.where(F.col("op").isNull() | (F.col("op") != "d")).select(*SILVER_COLUMNS)
 
 
+_DAY_MS = 86_400_000
+
+
+def daily_history(silver: DataFrame) -> DataFrame:
+    """Customers, churned customers and churn rate at the end of every UTC day that holds a version.
+
+    Each day is what :func:`current_state` gives for the versions up to it, the
+    untimed ones included. A customer's last version of a day changes the day's
+    figures by its difference from the version before; the running sum of those
+    changes, one row a day, gives every day's state.
+    """
+    day = F.floor(F.col("ts_ms") / F.lit(_DAY_MS)).cast("bigint")
+    last = first_by(silver.withColumn("day", day), ["customer_id", "day"], LATEST_FIRST, keep=["op", "churn"])
+    present = F.col("op").isNull() | (F.col("op") != "d")
+    figures = {
+        "customers": present,
+        "churned_customers": present & F.col("churn").eqNullSafe(1),
+        "labelled": present & F.coalesce(F.col("churn").isin(0, 1), F.lit(False)),
+    }
+    states = last.select("customer_id", "day", *[c.cast("int").alias(name) for name, c in figures.items()])
+    by_customer = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"))
+    changes = states.select("day", *[(F.col(n) - F.lag(n, 1, 0).over(by_customer)).alias(n) for n in figures])
+    per_day = changes.groupBy("day").agg(*[F.sum(n).alias(n) for n in figures])
+    so_far = Window.orderBy(F.asc_nulls_first("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_day.select("day", *[F.sum(n).over(so_far).alias(n) for n in figures]).where(F.col("day").isNotNull())
+    rate = F.when(F.col("labelled") > 0, F.col("churned_customers") / F.col("labelled"))
+    return totals.select(
+        (F.col("day") * _DAY_MS).alias("day_start_ms"), "customers", "churned_customers", rate.alias("churn_rate")
+    )
+
+
 def _typed_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order rows typed leniently, with their product's smallest price and their value."""
     o = orders.distinct().select(

@@ -58,6 +58,22 @@ FROM (
 WHERE rn = 1 AND (op IS NULL OR op <> 'd')
 """
 
+# The current state over the versions up to the end of each day.
+DAILY_HISTORY_SQL = """
+WITH days AS (SELECT DISTINCT floor(ts_ms / 86400000.0)::BIGINT AS day FROM customer_versions WHERE ts_ms IS NOT NULL),
+     ranked AS (
+       SELECT day, churn, op, row_number() OVER (
+         PARTITION BY day, customer_id
+         ORDER BY ts_ms DESC NULLS LAST, age ASC NULLS FIRST, country ASC NULLS FIRST, gender ASC NULLS FIRST,
+                  annual_income_usd ASC NULLS FIRST, total_orders ASC NULLS FIRST,
+                  avg_order_value ASC NULLS FIRST, churn ASC NULLS FIRST, op ASC NULLS FIRST) AS rn
+       FROM days JOIN customer_versions ON ts_ms IS NULL OR ts_ms < (day + 1) * 86400000),
+     present AS (SELECT day, churn, true AS here FROM ranked WHERE rn = 1 AND (op IS NULL OR op <> 'd'))
+SELECT days.day * 86400000 AS day_start_ms, count(here) AS customers,
+       count(*) FILTER (WHERE churn = 1) AS churned_customers, avg(churn) FILTER (WHERE churn IN (0, 1)) AS churn_rate
+FROM days LEFT JOIN present ON days.day = present.day GROUP BY days.day
+"""
+
 NON_NULL_RATIO_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column, CASE WHEN count(*) = 0 THEN NULL ELSE "
     f"count(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if c in ('annual_income_usd', 'avg_order_value') else ''}) / count(*) END AS ratio "
@@ -203,3 +219,8 @@ def conditional_time_rules(df: DataFrame, variant: str) -> DataFrame:
         "status",
         (F.col("status") == "skipped").alias("warning"),
     )
+
+
+def churn_daily_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer base and churn rate at the end of every day."""
+    return customers.daily_history(silver(spark, tables))

@@ -13,6 +13,7 @@ CASES = [
     (silver_jobs.gold_kpis_by_country, silver_jobs.GOLD_KPIS_BY_COUNTRY_SQL),
     (silver_jobs.dedup_key_time, silver_jobs.DEDUP_KEY_TIME_SQL),
     (silver_jobs.customer_current_state, silver_jobs.CURRENT_STATE_SQL),
+    (silver_jobs.churn_daily_history, silver_jobs.DAILY_HISTORY_SQL),
     (silver_jobs.non_null_ratio, silver_jobs.NON_NULL_RATIO_SQL),
     (silver_jobs.label_cardinality, silver_jobs.LABEL_CARDINALITY_SQL),
     (silver_jobs.dq_between, silver_jobs.AGE_RANGE_RULE_SQL),
