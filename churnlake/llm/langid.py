@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -182,14 +183,17 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", spa
             for a, b in slices(texts):
                 scores, size, bounds = _word_scores(known, *utf8(texts.slice(a, b - a)))
                 letters = np.zeros((b - a, len(names)))
+                written = pc.match_substring_regex(texts.slice(a, b - a), r"\p{L}").to_numpy(zero_copy_only=False)
                 if known.languages:
                     labels = best_labels(scores, bounds, known.switch_penalty)
                     owner = np.repeat(np.arange(b - a), np.diff(bounds))
                     np.add.at(letters, (owner, labels), size)
                     if spans:
-                        stretches += [_stretches(labels[i:j], names) for i, j in zip(bounds, bounds[1:], strict=False)]
+                        ranges = zip(bounds, bounds[1:], written, strict=False)
+                        stretches += [_stretches(labels[i:j], names) if any_letter else [] for i, j, any_letter in ranges]
                 elif spans:
                     stretches += [[]] * (b - a)
+                letters[~written] = 0  # signs beyond ASCII alone are no language
                 total = letters.sum(axis=1)
                 picks.append(np.where(total > 0, letters.argmax(axis=1), len(names) - 1))
                 shares.append(letters.max(axis=1) / np.maximum(total, 1))

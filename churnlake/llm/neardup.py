@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import connected_components
@@ -59,15 +59,20 @@ def text_keys(words: Words) -> np.ndarray:
     return mix((sums[words.bounds[1:]] - sums[words.bounds[:-1]]) * inverses[words.bounds[:-1]])
 
 
+def _row_key(key: str, text: str) -> Column:
+    """Names a document by its id and text, as an id may be missing or given to several texts."""
+    return F.xxhash64(F.col(key), F.col(text))
+
+
 def _sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Per document its text key, number of words and one hashed label prefix per trie."""
+    """Per document its row key, text key, number of words and one hashed label prefix per trie."""
     depth = prefix_length()
-    names = ["id", "text_key", "n_words", *[f"p{t}" for t in range(TREES)]]
+    names = ["row", "id", "text_key", "n_words", *[f"p{t}" for t in range(TREES)]]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(1)):
-                words = split_words(*utf8(batch.column(1).slice(a, b - a)), WORD_BYTES)
+            for a, b in slices(batch.column(2)):
+                words = split_words(*utf8(batch.column(2).slice(a, b - a)), WORD_BYTES)
                 runs, bounds = shingles(words)
                 columns = [text_keys(words).view(np.int64), np.diff(words.bounds)]
                 for tree in range(TREES):
@@ -79,9 +84,9 @@ def _sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
                     columns.append(prefix.view(np.int64))
                 empty = columns[1] == 0
                 rest = [pa.array(c, pa.int64(), mask=empty) for c in columns]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), *rest], names)
+                yield pa.RecordBatch.from_arrays([*(c.slice(a, b - a) for c in batch.columns[:2]), *rest], names)
 
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = documents.select(_row_key(key, text).alias("row"), F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.mapInArrow(label, ", ".join(f"{n} long" for n in names))
 
 
@@ -143,7 +148,7 @@ def _compare_tiles(table: pa.Table) -> pa.Table:
         sets += [np.unique(runs[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)]
     keys = table.column("text_key").to_numpy()
     group, low, high, block = (table.column(c).to_numpy() for c in ("group", "low", "high", "block"))
-    # the text belongs to the key unless its id was given to several texts; repeated rows count once
+    # repeated rows count once
     rows = np.flatnonzero(np.concatenate(found) == keys)
     order = rows[np.lexsort((keys[rows], high[rows], low[rows], group[rows]))]
     tile = np.column_stack([group[order], low[order], high[order]])
@@ -169,15 +174,21 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text")
     among all texts connected by links, ``n_links`` the number of different
     texts linked with this one, and ``n_copies`` the number of documents whose
     words are the same, this one included. A text without words (or null) is in
-    a class of its own. Repeated rows count as copies. Text keys have 64 bits.
+    a class of its own. Repeated rows count as copies. An id may be missing or given to several
+    texts; a class without any id has a null ``class_id``. Text keys have 64 bits.
     """
+    return _classes(documents, key, text).select(F.col("id").alias(key), "class_id", "n_links", "n_copies")
+
+
+def _classes(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """What ``similar_texts`` returns, with each document's row key and the ``root`` its class has in common."""
     spark = documents.sparkSession
     root = job_root(spark, "similar_texts")
     _sketch(documents, key, text).write.parquet(f"{root}/sketch")
     sketch = spark.read.parquet(f"{root}/sketch")
     prefixes = [f"p{t}" for t in range(TREES)]
     texts = sketch.where("text_key is not null").groupBy("text_key")
-    texts = texts.agg(F.min("id").alias("id"), F.count("*").alias("n_copies"), *[F.min(c).alias(c) for c in ["n_words", *prefixes]])
+    texts = texts.agg(F.min("id").alias("id"), F.min("row").alias("row"), F.count("*").alias("n_copies"), *[F.min(c).alias(c) for c in ["n_words", *prefixes]])
     texts.write.parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
 
@@ -186,7 +197,7 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text")
     edges = labels.join(branches, "prefix").select(F.col("text_key").alias("a"), "b")
     groups = connected_components(edges, f"{root}/candidates").toDF("text_key", "group")
 
-    members = texts.select("text_key", "id", "n_words").join(groups, "text_key")
+    members = texts.select("text_key", "row", "n_words").join(groups, "text_key")
     sizes = members.groupBy("group").agg(
         F.ceil(F.greatest(F.sum("n_words") / TILE_WORDS, F.count("*") / TILE_TEXTS)).alias("blocks"),
         F.sum("n_words").alias("words"),
@@ -195,8 +206,8 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text")
     sizes = spark.read.parquet(f"{root}/sizes")
     bundles = sizes.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0] // TILE_WORDS + 1
     tiles = members.join(sizes, "group").withColumn("block", F.pmod("text_key", "blocks"))
-    bodies = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    tiles = bodies.join(tiles.select("id", "text_key", "group", "blocks", "block"), "id")
+    bodies = documents.select(_row_key(key, text).alias("row"), F.col(text).alias("text"))
+    tiles = bodies.join(tiles.select("row", "text_key", "group", "blocks", "block"), "row")
     tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     # small groups share a task, a tile of a large group has its own
@@ -211,16 +222,23 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text")
     named = texts.select("text_key", "id", "n_copies").join(classes.toDF("text_key", "root"), "text_key", "left")
     named = named.join(links, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     first = named.groupBy("root").agg(F.min("id").alias("class_id"))
-    named = named.join(first, "root").select("text_key", "class_id", "n_links", "n_copies")
-    return sketch.select("id", "text_key").join(named, "text_key", "left").select(
-        F.col("id").alias(key),
-        F.coalesce("class_id", "id").alias("class_id"),
+    named = named.join(first, "root").select("text_key", "root", "class_id", "n_links", "n_copies")
+    return sketch.select("row", "id", "text_key").join(named, "text_key", "left").select(
+        "row",
+        "id",
+        F.coalesce("root", "row").alias("root"),
+        F.when(F.col("text_key").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
     )
 
 
 def one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each class of similar texts, the one with the smallest id; columns are unchanged."""
-    kept = similar_texts(documents, key, text).where(F.col(key) == F.col("class_id")).select(key)
-    return documents.join(kept, key, "left_semi").dropDuplicates([key]).select(*documents.columns)
+    """One document of each class of similar texts, the one with the smallest id; columns are unchanged.
+
+    Different texts with the same id, or without one, are different documents.
+    """
+    first = _classes(documents, key, text).where(F.col("id").eqNullSafe(F.col("class_id")))
+    kept = first.groupBy("root").agg(F.min("row").alias("_row")).select("_row")
+    rows = documents.withColumn("_row", _row_key(key, text))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)

@@ -61,6 +61,16 @@ def test_similar_texts_share_a_class(spark):
     assert neardup.similar_texts(table.where("false")).count() == 0
 
 
+def test_texts_with_missing_or_repeated_ids_are_kept(spark):
+    words = [" ".join(f"{c}{i}" for i in range(100)) for c in "abcd"]
+    rows = [(None, words[0]), (None, words[1]), (None, f"{words[1]} end"), (5, words[2]), (5, words[3]), (5, words[3]), (6, f"{words[3]} end"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, (r.text or "")[:2]) for r in neardup.one_of_each(table).collect()]
+    assert sorted(found, key=str) == [(5, "c0"), (5, "d0"), (None, ""), (None, "a0"), (None, "b0")]
+    links = neardup.similar_texts(table)
+    assert links.count() == len(rows) and links.where("n_links = 1").count() == 5
+
+
 def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(neardup, "TILE_TEXTS", 4)
     words = [f"b{i}" for i in range(300)]
@@ -93,8 +103,8 @@ def test_languages_are_told_apart_and_spans_labelled(spark):
     english, german = "the thing that with this then ", "und nicht auch schön durch über "
     known = spark.createDataFrame([(i, (english, german)[i % 2] * 5, ("en", "de")[i % 2]) for i in range(20)], "doc_id long, text string, lang string")
     model = langid.fit(known)
-    found = by_id(langid.identify(docs(spark, [english, german, None, "", "12 .", english * 9 + german * 4]), model, spans=True))
-    assert [found[i].lang_pred for i in range(6)] == ["en", "de", "und", "und", "und", "en"]
+    found = by_id(langid.identify(docs(spark, [english, german, None, "", "12 .", english * 9 + german * 4, "\u2014 12 \u20ac"]), model, spans=True))
+    assert [found[i].lang_pred for i in range(7)] == ["en", "de", "und", "und", "und", "en", "und"] and found[6].score == 0
     assert [s.lang for s in found[5].lang_spans] == ["en", "de"] and found[2].score == 0
     empty = langid.fit(known.where("false"))
     assert by_id(langid.identify(docs(spark, [english]), empty))[0].lang_pred == "und"
