@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.functions.casts import lenient_int
 from churnlake.functions.jsontext import is_json, parse_json_object, parsed_once, utf8_round_trip, utf8_text
 from churnlake.functions.timebuckets import utc_hour_path, utc_hour_value
-from churnlake.schemas import SNAPSHOT_MESSAGE
+from churnlake.operators.timeline import with_value_before
+from churnlake.schemas import CUSTOMER_FIELDS, SNAPSHOT_MESSAGE
+from churnlake.workspace import job_root
 
 
 def inspect_messages(records: DataFrame) -> DataFrame:
@@ -63,13 +66,38 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def decode_snapshots(records: DataFrame) -> DataFrame:
+def decode_snapshots(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Customer snapshot messages decoded against the message schema, leniently.
 
     A field whose JSON value does not fit its type is NULL and the others are
     kept; a NULL value or text that is not a JSON object gives all NULLs.
     """
     msg = parse_json_object(utf8_text("value"), SNAPSHOT_MESSAGE)
-    return parsed_once(records, msg, "m", ["partition", "offset"]).select(
-        "partition", "offset", *[F.col(f"m.{f.name}").alias(f.name) for f in SNAPSHOT_MESSAGE.fields]
+    return parsed_once(records, msg, "m", list(keep)).select(
+        *keep, *[F.col(f"m.{f.name}").alias(f.name) for f in SNAPSHOT_MESSAGE.fields]
     )
+
+
+def snapshot_changes(records: DataFrame) -> DataFrame:
+    """Silver rows of the snapshots in which a customer changed.
+
+    A customer's first message is a creation (``c``), and one that differs
+    from the message before it an update (``u``); repeated snapshots give no row. Messages
+    without an integer customer id are skipped.
+    """
+    decoded = decode_snapshots(records, ("partition", "offset", "timestamp"))
+    rows = decoded.select(
+        lenient_int("customer_id").alias("customer_id"),
+        F.struct(*CUSTOMER_FIELDS[1:]).alias("state"),
+        F.unix_millis("timestamp").alias("ts_ms"),
+        "timestamp",
+        "partition",
+        "offset",
+    ).where("customer_id is not null")
+    path = f"{job_root(records.sparkSession, 'snapshot_changes')}/messages"
+    rows.write.parquet(path)
+    rows = records.sparkSession.read.schema(rows.schema).parquet(path)
+    rows = with_value_before(rows, "customer_id", ["ts_ms", "timestamp", "partition", "offset"], "state", "before")
+    op = F.when(F.col("before").isNull(), "c").otherwise("u")
+    changed = rows.where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select("customer_id", "state.*", op.alias("op"), "ts_ms")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.operators import reconcile
 from churnlake.operators import topics as ops
-from churnlake.schemas import CHANGE_TOPICS, SNAPSHOT_TOPIC, TOPIC_RECORD
-from churnlake.sources.layers import read_table
+from churnlake.schemas import CHANGE_FIELDS, CHANGE_TOPICS, SILVER, SNAPSHOT_TOPIC, TOPIC_RECORD
+from churnlake.sources.layers import read_parquet, read_table, write_parquet
+from churnlake.workspace import job_root
 
 
 # UTC hour of each record time, from epoch microseconds (independent of any time zone setting).
@@ -62,3 +64,27 @@ def snapshot_message_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Customer snapshot messages decoded against the message schema."""
     df = records(spark, tables)
     return ops.decode_snapshots(df.where(df.topic == SNAPSHOT_TOPIC))
+
+
+def snapshot_change_history(spark: SparkSession, tables: str) -> DataFrame:
+    """A silver history of real changes, from customer snapshots that are published again and again."""
+    df = records(spark, tables)
+    silver = f"{job_root(spark, 'snapshot_history')}/silver"
+    write_parquet(ops.snapshot_changes(df.where(df.topic == SNAPSHOT_TOPIC)), silver)
+    return read_parquet(spark, silver, SILVER)
+
+
+def order_value_at_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Every current order valued at the product price in force when it last changed."""
+    return reconcile.orders_at_price(records(spark, tables))
+
+
+def source_replica_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders and products whose source rows and change topics do not agree."""
+    found = [
+        reconcile.replica_differences(
+            read_table(spark, tables, f"{entity[:-1]}_rows"), reconcile.replica(records(spark, tables), entity), entity, CHANGE_FIELDS[entity][1:]
+        )
+        for entity in ("orders", "products")
+    ]
+    return found[0].union(found[1])
