@@ -5,17 +5,20 @@ and each byte position is an index. If two codes differ in at most r bits, they
 differ in few bits at some position (the pigeonhole principle), so probing near values
 at every position retrieves all codes within the radius. Those within it are
 ranked by their inner products on the original vectors, in double precision.
+Queries that find too few vectors within the radius are searched again with a larger one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.workspace import job_root
+
 #: Vectors that the rotations and the radius are learned from, chosen by a hash of their ids.
 FIT_VECTORS = 8_192
 ROTATIONS = 4
@@ -133,7 +136,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     A query does not find itself; ties go to the smaller id. Vectors that are
     null, all zero, or hold null, NaN or infinite components take no part, nor do those whose length
     is not the most common one. Rows with a repeated id all count. Queries and
-    vectors are dealt out in blocks, every vector is searched for every query.
+    vectors are dealt out in blocks, every vector is searched for every query. A
+    query gets fewer than ``k`` rows only if there are no more vectors.
     """
     usable = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -141,25 +145,44 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     kinds = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max(size).alias("longest"), F.count_if("asks").alias("asked"))
     most = kinds.orderBy(F.desc("n"), "width").first()
+    spark = vectors.sparkSession
     result = "query_id long, vec_id long, score double"
     if most is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == most.width)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).select("id", "vector").toArrow()
     codes = fit(np.unique(_vectors(sample)[1], axis=0), most.longest, k)
 
-    blocks, turns = most.n // BASE_BLOCK + 1, most.asked // QUERY_BLOCK + 1
-    dealt = F.xxhash64("id", F.lit(1))
-    each = {n: F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for n, count in (("block", blocks), ("turn", turns))}
-    base = rows.select("id", "vector", F.pmod(dealt, F.lit(blocks)).cast("int").alias("block"), each["turn"].alias("turn"))
-    asked = rows.where("asks").select("id", "vector", each["block"].alias("block"), F.pmod(dealt, F.lit(turns)).cast("int").alias("turn"))
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_id", "vec_id", "score"])
-        found = search_block(_vectors(left), _vectors(right), codes, k)
-        return pa.table([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
-
-    found = base.groupBy("block", "turn").cogroup(asked.groupBy("block", "turn")).applyInArrow(compare, result)
-    ranked = found.selectExpr("*", "row_number() over (partition by query_id order by score desc, vec_id) as rank")
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def search(asking: DataFrame, count: int, codes: Codes) -> DataFrame:
+        """The best vectors within the radius for each query, and how many were found."""
+        blocks, turns = most.n // BASE_BLOCK + 1, count // QUERY_BLOCK + 1
+        dealt = F.xxhash64("id", F.lit(1))
+        each = {name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for name, n in (("block", blocks), ("turn", turns))}
+        base = rows.select("id", "vector", F.pmod(dealt, F.lit(blocks)).cast("int").alias("block"), each["turn"].alias("turn"))
+        asked = asking.select("id", "vector", each["block"].alias("block"), F.pmod(dealt, F.lit(turns)).cast("int").alias("turn"))
+
+        def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+            if not left.num_rows or not right.num_rows:
+                return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_id", "vec_id", "score"])
+            found = search_block(_vectors(left), _vectors(right), codes, k)
+            return pa.table([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
+
+        found = base.groupBy("block", "turn").cogroup(asked.groupBy("block", "turn")).applyInArrow(compare, result)
+        place = "row_number() over (partition by query_id order by score desc, vec_id) as rank"
+        return found.selectExpr("*", place, "count(*) over (partition by query_id) as found").where(F.col("rank") <= k)
+
+    folder, bits, parts = job_root(spark, "nearest"), codes.rotations.shape[1], []
+    reader = spark.read.schema(f"{result}, rank int, final boolean")
+    asking, count = rows.where("asks").select("id", "vector"), most.asked
+    while count or not parts:
+        parts.append(f"{folder}/radius{codes.radius}")
+        everything = codes.radius >= bits
+        final = (F.col("found") >= k) | F.lit(everything)
+        search(asking, count, codes).withColumn("final", final).drop("found").write.parquet(parts[-1])
+        if everything:
+            break
+        served = reader.parquet(parts[-1]).where(F.col("final") & (F.col("rank") == 1)).select(F.col("query_id").alias("id"))
+        asking = asking.join(served, "id", "left_anti").toDF("id", "vector")
+        count = asking.count()
+        codes = replace(codes, radius=min(bits, 2 * codes.radius + 8))
+    return reader.parquet(*parts).where("final").select("query_id", "rank", "vec_id", "score")

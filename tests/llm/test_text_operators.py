@@ -189,3 +189,15 @@ def test_nearest_vectors_reach_the_target_recall(spark):
         hits += len(set(got) & set(np.lexsort((np.arange(400), -s))[:5].tolist()))
     assert hits >= 0.9 * 5 * len(found)
     assert nearest.nearest(table.where("false"), F.col("vec_id") == 0).count() == 0
+
+
+def test_isolated_vectors_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(30, 16))
+    x = np.concatenate([np.repeat(centres, 40, axis=0) + 0.01 * rng.normal(size=(1200, 16)), rng.normal(size=(12, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asks = (F.col("vec_id") % 40 == 0) | (F.col("vec_id") >= 1200)
+    found = nearest.nearest(table, asks, k=10).groupBy("query_id").agg(F.count("*").alias("n"), F.max("rank").alias("last")).collect()
+    assert len(found) == 42 and {(r.n, r["last"]) for r in found} == {(10, 10)}
+    few = nearest.nearest(table.where("vec_id >= 1208"), F.lit(True), k=10).groupBy("query_id").count().collect()
+    assert [r["count"] for r in few] == [3] * 4
