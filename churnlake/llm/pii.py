@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern and
 checked. They and key-like strings are also seeds: a field name such as
 ``token =`` or ``contact:`` whose values are mostly seeds becomes a trusted
 pattern, and what else stands in such a field is taken for an identifier too.
-Field names and values score each other in rounds.
+Field names and values score each other in rounds, and values found in trusted
+fields lead to further fields.
 
 Everything is a DataFrame expression; positions are code points, ends exclusive.
 """
@@ -30,8 +31,8 @@ _FIELD = r"(?<![A-Za-z_])([A-Za-z_]++)\s{0,9}+[:=]\s{0,9}+[\"'(<]?+([^\s\"'()<>|
 _PART = "0*+(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|(?<=0))"
 _KEY = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]{20,}$"
 
-#: A trusted field name has at least this confidence, this many seeds among its values, and this share of all seeds.
-CONFIDENCE, SEEDS, SEED_SHARE = 0.7, 3, 1e-4
+#: A trusted field name has at least this confidence, and this many values that are seeds or as credible from other fields.
+CONFIDENCE, SEEDS = 0.7, 3
 ROUNDS = 3
 
 _SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -99,12 +100,12 @@ def _field_names(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(1)), F.lower)
 
 
-def trusted_fields(documents: DataFrame, text: str = "text") -> list[str]:
-    """Field names whose values are mostly identifiers, judged over all documents.
+def trusted_fields(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Field names whose values are mostly identifiers, judged over all documents, as one column ``name``.
 
     A name is as trustworthy as its distinct values on average; a value is
     certain if it is a seed, and otherwise as credible as the names it occurs
-    with. The share each name must have of all seeds bounds the list.
+    with. Each round considers every name that has enough credible values by then.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     pairs = F.arrays_zip(_field_names(body).alias("name"), F.regexp_extract_all(body, F.lit(_FIELD), F.lit(2)).alias("value"))
@@ -112,19 +113,29 @@ def trusted_fields(documents: DataFrame, text: str = "text") -> list[str]:
     seed = F.col("value").rlike(_KEY)
     for kind, pattern in _PATTERNS.items():
         seed = seed | _valid(kind, F.regexp_extract("value", pattern, 0)) & F.col("value").rlike(pattern)
-    folder = job_root(documents.sparkSession, "fields")
+    spark = documents.sparkSession
+    folder = job_root(spark, "fields")
     fields.distinct().withColumn("seed", seed.cast("double")).write.parquet(f"{folder}/graph")
-    graph = documents.sparkSession.read.schema("name string, value string, seed double").parquet(f"{folder}/graph")
-    total = graph.agg(F.coalesce(F.sum("seed"), F.lit(0.0))).first()[0]
-    names = graph.groupBy("name").agg(F.avg("seed").alias("trust"), F.sum("seed").alias("seeds"))
-    names = names.where(F.col("seeds") >= max(SEEDS, SEED_SHARE * total)).select("name", "trust")
-    for turn in range(ROUNDS):
-        names.write.parquet(f"{folder}/names{turn}")
-        names = documents.sparkSession.read.schema("name string, trust double").parquet(f"{folder}/names{turn}")
-        linked = graph.join(names, "name")
-        values = linked.groupBy("value").agg(F.greatest(F.max("seed"), F.avg("trust")).alias("belief"))
-        names = linked.select("name", "value").join(values, "value").groupBy("name").agg(F.avg("belief").alias("trust"))
-    return sorted(r["name"] for r in names.where(F.col("trust") >= CONFIDENCE).select("name").collect())
+    graph = spark.read.schema("name string, value string, seed double").parquet(f"{folder}/graph")
+    believed = graph.select("name", F.col("seed").alias("belief"))
+    for turn in range(ROUNDS + 1):
+        names = believed.groupBy("name").agg(F.avg("belief").alias("trust"), F.count_if(F.col("belief") >= CONFIDENCE).alias("sure"))
+        names.where(F.col("sure") >= SEEDS).select("name", "trust").write.parquet(f"{folder}/names{turn}")
+        names = spark.read.schema("name string, trust double").parquet(f"{folder}/names{turn}")
+        values = graph.join(names, "name").groupBy("value").agg(F.avg("trust").alias("trust"))
+        believed = graph.join(values, "value", "left").select("name", F.greatest("seed", "trust").alias("belief"))
+    return names.where(F.col("trust") >= CONFIDENCE).select("name")
+
+
+def _trusted_names(documents: DataFrame, text: str) -> DataFrame:
+    """The trusted field names in the texts, as lists by ``text_hash``; texts of equal hash share one list."""
+    body = F.coalesce(F.col(text), F.lit(""))
+    names = F.explode(F.array_distinct(_field_names(body))).alias("name")
+    present = documents.where(body.rlike("[:=]")).select(F.xxhash64(body).alias("text_hash"), names)
+    found = present.join(trusted_fields(documents, text), "name").groupBy("text_hash").agg(F.collect_set("name").alias("names"))
+    folder = job_root(documents.sparkSession, "trusted")
+    found.write.parquet(folder)
+    return documents.sparkSession.read.schema("text_hash long, names array<string>").parquet(folder)
 
 
 def find_identifiers(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -133,19 +144,21 @@ def find_identifiers(documents: DataFrame, text: str = "text") -> DataFrame:
     ``field`` holds values of trusted fields that overlap no other span. Null
     texts count as empty. Columns of these names are replaced.
     """
-    fields = trusted_fields(documents, text)
+    trusted = _trusted_names(documents, text)
     body = F.coalesce(F.col(text), F.lit(""))
-    out = documents.withColumns({kind: base_spans(body, kind) for kind in _PATTERNS})
+    out = documents.join(trusted, F.xxhash64(body) == trusted["text_hash"], "left").drop(trusted["text_hash"])
+    out = out.withColumn("field", trusted["names"]).drop(trusted["names"])
+    out = out.withColumns({kind: base_spans(body, kind) for kind in _PATTERNS})
     known = F.concat(*_PATTERNS)
     named = F.zip_with(_field_names(body), _spans(body, _FIELD, 2), lambda n, s: F.struct(n.alias("name"), s.alias("span")))
     new = F.filter(
         named,
-        lambda f: f["name"].isin(fields)
+        lambda f: F.array_contains("field", f["name"])
         & f["span"]["value"].rlike("[0-9]")
         & ~F.exists(known, lambda k: (k["start"] < f["span"]["end"]) & (f["span"]["start"] < k["end"])),
     )
-    may_hold = F.lit(bool(fields)) & body.rlike("[:=]")
-    return out.withColumn("field", F.when(may_hold, F.transform(new, lambda f: f["span"])).otherwise(F.array().cast(_SPAN)))
+    spans = F.when(F.col("field").isNotNull(), F.transform(new, lambda f: f["span"]))
+    return out.withColumn("field", spans.otherwise(F.array().cast(_SPAN)))
 
 
 def _named_span(kind: str):

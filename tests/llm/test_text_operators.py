@@ -99,6 +99,16 @@ def test_personal_data_is_found_and_replaced(spark):
     assert clean[1].text == "card [CARD], not 4111 1111 1111 1112; [PHONE]" and clean[5].text == 'token = "[FIELD]"'
 
 
+def test_rare_fields_and_fields_of_known_values_are_trusted(spark):
+    # made-up keys: one very common field, a rare one, and one that only repeats short values of the common one
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(31_003)]
+    texts = [" ".join(f"token={k}" for k in keys[i : i + 20]) for i in range(0, 31_000, 20)]
+    texts += [" ".join(f"secret={k}" for k in keys[31_000:]), "secret=zz9", "token=k1 token=k2 token=k3"]
+    texts += ["backup=k1 backup=k2 backup=k3", "backup=k4", "page=1 page=2 page=3"]
+    found = by_id(pii.find_identifiers(docs(spark, texts)))
+    assert [len(found[i].field) for i in range(1549, 1556)] == [20, 3, 1, 3, 3, 1, 0]
+
+
 def test_languages_are_told_apart_and_spans_labelled(spark):
     english, german = "the thing that with this then ", "und nicht auch schön durch über "
     known = spark.createDataFrame([(i, (english, german)[i % 2] * 5, ("en", "de")[i % 2]) for i in range(20)], "doc_id long, text string, lang string")
