@@ -15,10 +15,13 @@ from churnlake.workspace import job_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language; the others get the language they are written in."""
-    model = langid.fit(docs)
-    named = langid.identify(docs, model).where(F.col("lang_pred") != langid.UNDETERMINED)
-    return named.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop texts without a letter; the others get the language they are written in.
+
+    If no document has a known language to learn from, they keep their own ``lang``.
+    """
+    named = langid.identify(docs.where(F.col("text").rlike(r"\p{L}")), langid.fit(docs))
+    known = F.when(F.col("lang_pred") != langid.UNDETERMINED, F.col("lang_pred")).otherwise(F.col("lang"))
+    return named.withColumn("lang", known).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

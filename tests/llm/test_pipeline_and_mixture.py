@@ -37,3 +37,9 @@ def test_pipeline_stages_take_effect(spark, scratch):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert set(found) == {0, 2, 6} and found[2].text == f"{body[1]} [EMAIL]" and found[2].n_chars == len(found[2].text)
+
+
+def test_documents_without_any_known_language_are_kept(spark, scratch):
+    rows = [(i, t, None, "s", 0) for i, t in enumerate(["river and stone", "\u6cb3", "12 \u20ac", "", None])]
+    found = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, DOCS), scratch).collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(0, None), (1, None)]
