@@ -6,10 +6,12 @@ tables. Every job covers all rows and whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import decontam, langid, maxent, mixing, nearest, neardup, pii, quality, toxicity
+from churnlake.llm import decontam, langid, maxent, mixing, nearest, neardup, periodic, pii, quality, tokencount, toxicity
 from churnlake.llm.sampling import bounded_sample, fold
 
 
@@ -94,3 +96,27 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """The log10 probability of every document under models learned from nine tenths of them."""
     return maxent.score(table(spark, tables, "documents"), fold(F.col("doc_id"), 10) != 0)
+
+
+def document_token_counts(spark: SparkSession, tables: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of ``limit`` tokens.
+
+    ``tokenizer`` is a tokenizer file, by default the one for lower-case words in the folder ``TOKENIZER_DIR`` names.
+    """
+    definition = tokencount.load_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = tokencount.count_tokens(table(spark, tables, "documents").select("doc_id", size.alias("n_bytes"), "text"), definition)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = periodic.find_runs(documents)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.sha2(F.array_join(F.transform(line, lambda t: F.concat(t, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        periodic.longest().alias("longest"),
+    ).select("doc_id", "n_runs", "longest.*", F.expr("1000 * longest.length div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
