@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,9 @@ _NEXT_NUMBER = (
     r'\G((?:[^"0-9-]|-(?![0-9])|"(?:[^"\\]|\\.)*+")*+)'
     r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[\s,\]}]|\z)"
 )
-#: Numbers that a parser may write differently: a trailing zero, an exponent, or many digits.
-_REWRITTEN = r"\.[0-9]*0(?![0-9])|[0-9][eE]|[0-9.]{15}"
+#: Numbers that a parser may write differently: an exponent, or a fraction with a trailing zero, leading
+#: zeros or many digits on either side of the point. Each part begins at a rare character, to be found fast.
+_REWRITTEN = r"\.(?:00|[0-9]{8}|(?<=[0-9]{8}\.)|[0-9]*+(?<=0))|[0-9][eE]"
 
 
 def as_col(c: Column | str) -> Column:
@@ -112,29 +113,35 @@ def _with_exact_text(typed: Column, exact: Column, dtype: DataType) -> Column:
     return typed
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_json_object(text: Column | str, schema: StructType) -> Column:
     """Parse text as one JSON object against ``schema``; text that is not valid JSON gives NULL.
 
     A value that does not fit its field leaves just that field NULL, and a
-    number in a text field keeps its literal text (``12.50``, ``1e3``). Valid
-    objects are parsed once; only rows with a misfit or with a number that the
-    parser would rewrite are parsed again. The result carries one extra field,
-    ``_corrupt``, which is always NULL.
+    number in a text field keeps its literal text (``12.50``, ``1e3``). An object is
+    parsed once; only one with a misfit, or with a number that the parser would
+    rewrite, is parsed again.
     """
     t = as_col(text)
-    flagged = StructType(schema.fields + [StructField("_corrupt", StringType(), True)])
     # Text after the object would break the outer object, whose last field proves that all was read.
     mark = F.xxhash64(t).cast("string")
-    outer = StructType([StructField("v", schema), StructField("end", StringType()), flagged["_corrupt"]])
+    outer = StructType([StructField("v", schema), StructField("end", StringType()), StructField("_corrupt", StringType())])
     wrapped = F.concat(F.lit('{"v":'), t, F.lit(',"end":"'), mark, F.lit('"}'))
     first = F.from_json(wrapped, outer, _STRICT | {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    whole = first["_corrupt"].isNull() & (first["end"] == mark) & first["v"].isNotNull()
-    values = F.struct(*[first["v"][f.name].alias(f.name) for f in schema.fields], F.lit(None).cast("string").alias("_corrupt"))
-    # Parsed without the corrupt-record option, "_corrupt" is an absent field: NULL.
-    second = F.from_json(t, flagged, _STRICT | {"mode": "PERMISSIVE"})
-    parsed = F.when(whole, values).when(is_json(t) & F.ltrim(t).startswith("{"), second)
-    exact = F.from_json(F.regexp_replace(t, _NEXT_NUMBER, '$1"$2"'), flagged, _STRICT | {"mode": "PERMISSIVE"})
-    return F.when(t.rlike(_REWRITTEN), _with_exact_text(parsed, exact, flagged)).otherwise(parsed)
+    again = F.when(is_json(t) & F.ltrim(t).startswith("{"), F.from_json(t, schema, _STRICT | {"mode": "PERMISSIVE"}))
+    exact = F.from_json(F.regexp_replace(t, _NEXT_NUMBER, '$1"$2"'), schema, _STRICT | {"mode": "PERMISSIVE"})
+
+    def checked(p: Column) -> Column:
+        whole = p["_corrupt"].isNull() & (p["end"] == mark) & p["v"].isNotNull()
+        return F.when(whole, p["v"]).otherwise(again)
+
+    parsed = _bound(first, checked)
+    literal = _bound(parsed, lambda p: _bound(exact, lambda e: _with_exact_text(p, e, schema)))
+    return F.when(t.rlike(_REWRITTEN), literal).otherwise(parsed)  # a row takes one of the branches
 
 
 def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:

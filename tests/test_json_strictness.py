@@ -44,6 +44,19 @@ def test_numbers_in_text_fields_keep_their_literal_text(spark):
     assert json.loads(row.f) == {"k": 1.5}
 
 
+@pytest.mark.parametrize("number", ["12345678.5", "0.0001", "-0.00025", "1.10", "100.0", "1E5", "0.123456789012345678", "1234567.25", "12345678901234567890"])
+def test_every_number_keeps_its_literal_text(spark, number):
+    text = '{"a": %s, "b": 1}' % number
+    assert spark.createDataFrame([(text,)], "t string").select(parse_json_object("t", StructType.fromDDL("a string")).alias("p")).first().p.a == number
+
+
+def test_an_object_is_parsed_once(spark):
+    """The parser stands in the plan a fixed number of times, however many fields are read."""
+    schema = StructType.fromDDL(", ".join(f"f{i} string" for i in range(40)))
+    df = spark.createDataFrame([("{}",)], "t string").select(F.explode(F.array(parse_json_object("t", schema))).alias("p")).select("p.*")
+    assert df._jdf.queryExecution().executedPlan().toString().count("from_json") <= 12
+
+
 def test_exponents_are_no_ages_and_prices_keep_their_zeros(spark):
     # made-up lines and events
     line = '{"topic": "t", "kafka_ts": 1, "data": {"customer_id": "5", "age": 1e3, "country": "FR"}}'
