@@ -28,9 +28,11 @@ def feature_list(df: DataFrame) -> list[str]:
     return [c for c in FEATURE_LOG_ORDER if c in df.columns]
 
 
-def training_frame(silver: DataFrame, check_labels: bool = True) -> DataFrame:
+def training_frame(silver: DataFrame, check_labels: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a label; numeric features as doubles (NaN as NULL), categories as written, label as int.
 
+    ``keep`` names further columns to carry along.
+
     Fails when the label column is absent, and (with ``check_labels``) when
     the remaining labels are not exactly 0 and 1 — one small aggregate.
     """
@@ -41,6 +43,7 @@ def training_frame(silver: DataFrame, check_labels: bool = True) -> DataFrame:
         *[missing_as_null(c).alias(c) for c in numeric],
         *[F.col(c) for c in categorical],
         F.col(LABEL).cast("int").alias(LABEL),
+        *keep,
     )
     if check_labels:
         check_binary_labels(frame)

@@ -4,7 +4,8 @@ A model is saved as ``<root>/models/<name>/<version>``: each save takes the
 next number and never overwrites; a version counts once its ``_COMMITTED``
 marker is written, so a save cut short by a failure is never loaded. Runs are appended as
 ``(experiment, run_id, run_name, kind, key, value)`` rows to a Parquet
-table ``<root>/runs``.
+table ``<root>/runs``. Which version serves is an empty file ``<root>/serving/<name>/<number>-<version>``;
+the highest number counts.
 """
 
 from __future__ import annotations
@@ -68,6 +69,31 @@ def load_latest(spark: SparkSession, root: str, name: str) -> tuple[PipelineMode
     return load_version(root, name, vs[-1]), vs[-1]
 
 
+def serve(spark: SparkSession, root: str, name: str, version: int) -> None:
+    """Make a saved version the one that scoring loads. Earlier decisions are kept as history."""
+    if version not in versions(spark, root, name):
+        raise FileNotFoundError(f"no saved version {version} of model '{name}' under {root}")
+    fs, p = _fs(spark, f"{root}/serving/{name}/{len(_decisions(spark, root, name)):08d}-{version}")
+    fs.create(p, False).close()
+
+
+def _decisions(spark: SparkSession, root: str, name: str) -> list[str]:
+    fs, p = _fs(spark, f"{root}/serving/{name}")
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def serving_version(spark: SparkSession, root: str, name: str) -> int | None:
+    """The version made to serve last, or None."""
+    made = _decisions(spark, root, name)
+    return int(made[-1].split("-")[1]) if made else None
+
+
+def load_serving(spark: SparkSession, root: str, name: str) -> tuple[PipelineModel, int]:
+    """The serving model and its version; the latest one if none was ever chosen."""
+    version = serving_version(spark, root, name)
+    return load_latest(spark, root, name) if version is None else (load_version(root, name, version), version)
+
+
 def log_run(
     spark: SparkSession,
     root: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import customers
 from churnlake.operators.ml import model as churn
-from churnlake.operators.ml import drift, prep, registry
+from churnlake.operators.ml import drift, prep, promotion, registry
 from churnlake.operators.ml.frame import present_features, training_frame as frame_of
 from churnlake.operators.ml.requests import rejected_requests, request_records
 from churnlake.operators.ml.selection import approx_median
@@ -139,9 +139,9 @@ def _trained_registry(spark: SparkSession, tables: str) -> str:
 
 
 def churn_batch_scoring(spark: SparkSession, tables: str) -> DataFrame:
-    """Every current customer scored with the latest saved churn model."""
+    """Every current customer scored with the serving churn model."""
     root = _trained_registry(spark, tables)
-    model, version = registry.load_latest(spark, root, churn.MODEL_NAME)
+    model, version = registry.load_serving(spark, root, churn.MODEL_NAME)
     current = customers.current_state(silver(spark, tables))
     scored = churn.predict(model, current, ["customer_id"])
     return scored.withColumn("model_version", F.lit(version).cast("int"))
@@ -155,9 +155,9 @@ def score_requests(model: PipelineModel, requests: DataFrame, rejected_path: str
 
 
 def churn_request_scoring(spark: SparkSession, tables: str) -> DataFrame:
-    """Every request record scored with the latest saved churn model; rejected requests are written aside."""
+    """Every request record scored with the serving churn model; rejected requests are written aside."""
     root = _trained_registry(spark, tables)
-    model, _ = registry.load_latest(spark, root, churn.MODEL_NAME)
+    model, _ = registry.load_serving(spark, root, churn.MODEL_NAME)
     return score_requests(model, requests_table(spark, tables), f"{root}/rejected_requests")
 
 
@@ -202,3 +202,23 @@ def customer_churn_drift(spark: SparkSession, tables: str) -> DataFrame:
     verdict = {"compared_with": run_id, "retrain": str(drift.needs_retraining(report)).lower()}
     registry.log_run(spark, root, churn.EXPERIMENT, "drift_check", verdict, {})
     return report
+
+
+def churn_model_promotion(spark: SparkSession, tables: str, registry_root: str | None = None) -> DataFrame:
+    """A candidate trained a week later than the serving model replaces it if it does as well on the latest week.
+
+    One row per version: the rows it was trained and tested on, its metrics, and whether it serves from now on.
+    """
+    root = registry_root or job_root(spark, "registry")
+    test, known, end = promotion.latest_rows(frame_of(silver(spark, tables), keep=("ts_ms",)), days=7)
+    earlier = promotion.rows_until(known, end - 14 * promotion.DAY_MS)
+    present = promotion.train_version(spark, earlier, root)
+    registry.serve(spark, root, churn.MODEL_NAME, present)
+    candidate = promotion.train_version(spark, known, root)
+    found = promotion.decide(spark, root, candidate, test)
+    serving, tested = registry.serving_version(spark, root, churn.MODEL_NAME), test.count()
+    rows = [
+        (version, trained.count(), tested, *(found[version][m] for m in ("accuracy", "f1", "roc_auc")), version == serving)
+        for version, trained in ((present, earlier), (candidate, known))
+    ]
+    return spark.createDataFrame(rows, promotion.RESULT)

@@ -4,10 +4,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlake.plans import lake_jobs
 from churnlake.schemas import SILVER
+from churnlake.sources.bucketstore import BucketStore
 from churnlake.sources.source_tables import TableStore, read_snapshot, replace_table
 from churnlake.streaming import changes, gold, volume
 
@@ -62,6 +64,44 @@ def test_files_written_late_in_an_open_hour_are_read(spark, scratch):
     assert refresh(5, 30) == []
     land(2)
     assert refresh(6, 0) == [1, 2]
+    land(3)  # begun in hour 5, finished after it
+    assert refresh(6, 10) == [1, 2, 3]
+
+
+def test_silver_survives_a_refresh_that_is_cut_short(spark, scratch, monkeypatch):
+    line = '{"topic": "t", "kafka_ts": %d, "data": {"customer_id": %d, "age": %d}}\n'
+    folder = f"{scratch}/bronze/customers/2026/04/01/05"
+    os.makedirs(folder)
+
+    def land(name, rows):
+        with open(f"{folder}/{name}.jsonl", "w") as f:
+            f.writelines(line % row for row in rows)
+
+    def refresh():
+        rows = lake_jobs.incremental_silver_refresh(spark, f"{scratch}/bronze", f"{scratch}/state", buckets=4)
+        return {r.customer_id: r.age for r in rows.collect()}
+
+    land("a", [(1, key, 30) for key in range(20)])
+    first = refresh()
+    assert first == dict.fromkeys(range(20), 30)
+    land("b", [(2, key, 31) for key in range(10)])
+    places, calls = BucketStore._places, []
+
+    def fail_later(self, spark):
+        calls.append(1)
+        if len(calls) > 1:  # the run has read the table and written its buckets, but not yet where they lie
+            raise OSError("lost")
+        return places(self, spark)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BucketStore, "_places", fail_later)
+        with pytest.raises(OSError, match="lost"):
+            refresh()
+    store = BucketStore(f"{scratch}/state/silver", SILVER, "customer_id", 4)
+    assert {r.customer_id: r.age for r in store.read(spark).collect()} == first
+    assert refresh() == first | dict.fromkeys(range(10), 31)
+    done = store.commits(spark)
+    assert refresh() and store.commits(spark) == done
 
 
 def test_source_tables_leave_other_tables_alone(spark, scratch):
