@@ -12,9 +12,12 @@ Everything is a DataFrame expression; positions are code points, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.functions.jsontext import bound
 from churnlake.workspace import job_root
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -35,31 +38,49 @@ _KEY = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]{20,}$"
 CONFIDENCE, SEEDS = 0.7, 3
 ROUNDS = 3
 
+#: Beyond the end of any text.
+_FAR = (1 << 31) - 1
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
+def _running(values: Column, start: int, add: Callable[[Column, Column], Column]) -> Column:
+    """``add`` applied to ``start`` and all values up to each one, for a non-empty array of integers.
+
+    An appended array is a copied one, so the values are taken in blocks of about their square root.
+    """
+
+    def up_to_each(part: Column, first: Column) -> Column:
+        begin = F.struct(first.alias("now"), F.array().cast("array<int>").alias("all"))
+
+        def step(acc: Column, x: Column) -> Column:
+            return F.struct(add(acc["now"], x).alias("now"), F.array_append(acc["all"], add(acc["now"], x)).alias("all"))
+
+        return F.aggregate(part, begin, step)["all"]
+
+    def in_blocks(v: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(v))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / width).cast("int")), lambda k: F.slice(v, k * width + 1, width))
+        done = F.transform(blocks, lambda block: up_to_each(block, F.lit(start)))
+        return bound(done, joined)
+
+    def joined(blocks: Column) -> Column:
+        before = up_to_each(F.transform(blocks, lambda block: F.element_at(block, -1)), F.lit(start))
+        return bound(before, lambda b: F.flatten(F.transform(blocks, lambda block, i: F.transform(block, lambda x: add(F.when(i > 0, F.get(b, i - 1)).otherwise(start), x)))))
+
+    return bound(values, in_blocks)
+
+
 def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches with their positions; the named group must end where the match ends."""
     found, value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    between = F.split(text, pattern, -1)
-    steps = F.zip_with(found, value, lambda m, v: F.struct(F.length(m).alias("size"), v.alias("value")))
-    steps = F.transform(steps, lambda m, i: F.struct((F.length(F.get(between, i)) + m["size"]).alias("step"), m["value"].alias("value")))
-    placed = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("end"), F.array().cast(_SPAN).alias("spans")),
-        lambda acc, m: F.struct(
-            (acc["end"] + m["step"]).alias("end"),
-            F.array_append(
-                acc["spans"],
-                F.struct(
-                    (acc["end"] + m["step"] - F.length(m["value"])).alias("start"),
-                    (acc["end"] + m["step"]).alias("end"),
-                    m["value"].alias("value"),
-                ),
-            ).alias("spans"),
-        ),
+    # the text before each match and the match; after the last match comes the rest of the text
+    steps = F.zip_with(F.split(text, pattern, -1), found, lambda b, m: F.length(b) + F.coalesce(F.length(m), F.lit(0)))
+    placed = F.zip_with(
+        value,
+        _running(steps, 0, lambda a, b: a + b),
+        lambda v, end: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value")),
     )
-    return placed["spans"]
+    return F.filter(placed, lambda s: s["value"].isNotNull())
 
 
 def _digits(value: Column) -> Column:
@@ -104,8 +125,9 @@ def trusted_fields(documents: DataFrame, text: str = "text") -> DataFrame:
     """Field names whose values are mostly identifiers, judged over all documents, as one column ``name``.
 
     A name is as trustworthy as its distinct values on average; a value is
-    certain if it is a seed, and otherwise as credible as the names it occurs
-    with. Each round considers every name that has enough credible values by then.
+    certain if it is a seed, and otherwise as credible as the *other* trusted names it occurs
+    with, so that no field confirms itself. Each round considers every name that has enough credible
+    values by then.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     pairs = F.arrays_zip(_field_names(body).alias("name"), F.regexp_extract_all(body, F.lit(_FIELD), F.lit(2)).alias("value"))
@@ -120,11 +142,13 @@ def trusted_fields(documents: DataFrame, text: str = "text") -> DataFrame:
     believed = graph.select("name", F.col("seed").alias("belief"))
     for turn in range(ROUNDS + 1):
         names = believed.groupBy("name").agg(F.avg("belief").alias("trust"), F.count_if(F.col("belief") >= CONFIDENCE).alias("sure"))
-        names.where(F.col("sure") >= SEEDS).select("name", "trust").write.parquet(f"{folder}/names{turn}")
+        names.where((F.col("sure") >= SEEDS) & (F.col("trust") >= CONFIDENCE)).select("name", "trust").write.parquet(f"{folder}/names{turn}")
         names = spark.read.schema("name string, trust double").parquet(f"{folder}/names{turn}")
-        values = graph.join(names, "name").groupBy("value").agg(F.avg("trust").alias("trust"))
-        believed = graph.join(values, "value", "left").select("name", F.greatest("seed", "trust").alias("belief"))
-    return names.where(F.col("trust") >= CONFIDENCE).select("name")
+        values = graph.join(names, "name").groupBy("value").agg(F.sum("trust").alias("total"), F.count("*").alias("n"))
+        own = F.coalesce("trust", F.lit(0.0))
+        others = F.try_divide(F.col("total") - own, F.col("n") - F.col("trust").isNotNull().cast("int"))
+        believed = graph.join(values, "value", "left").join(names, "name", "left").select("name", F.greatest("seed", others).alias("belief"))
+    return names.select("name")
 
 
 def _trusted_names(documents: DataFrame, text: str) -> DataFrame:
@@ -138,6 +162,23 @@ def _trusted_names(documents: DataFrame, text: str) -> DataFrame:
     return documents.sparkSession.read.schema("text_hash long, names array<string>").parquet(folder)
 
 
+def _apart_from(spans: Column, known: Column) -> Column:
+    """The ``spans`` that overlap none of the ``known`` ones, by start."""
+
+    def tagged(found: Column, new: bool) -> Column:
+        return F.transform(found, lambda x: F.struct(x["start"], x["end"], F.lit(new).alias("new"), x["value"]))
+
+    def checked(every: Column) -> Column:
+        end = _running(F.transform(every, lambda x: F.when(x["new"], 0).otherwise(x["end"])), 0, F.greatest)
+        start = F.reverse(_running(F.reverse(F.transform(every, lambda x: F.when(x["new"], _FAR).otherwise(x["start"]))), _FAR, F.least))
+        both = F.arrays_zip(every.alias("span"), end.alias("before"), start.alias("after"))
+        kept = F.filter(both, lambda x: x["span"]["new"] & (x["before"] <= x["span"]["start"]) & (x["after"] >= x["span"]["end"]))
+        return F.transform(kept, lambda x: F.struct(x["span"]["start"].alias("start"), x["span"]["end"].alias("end"), x["span"]["value"].alias("value")))
+
+    every = F.array_sort(F.concat(tagged(known, False), tagged(spans, True)))
+    return F.when(F.size(spans) > 0, bound(every, checked)).otherwise(F.array().cast(_SPAN))
+
+
 def find_identifiers(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add one column of spans per kind: ``email``, ``ip``, ``card``, ``phone`` and ``field``.
 
@@ -149,15 +190,10 @@ def find_identifiers(documents: DataFrame, text: str = "text") -> DataFrame:
     out = documents.join(trusted, F.xxhash64(body) == trusted["text_hash"], "left").drop(trusted["text_hash"])
     out = out.withColumn("field", trusted["names"]).drop(trusted["names"])
     out = out.withColumns({kind: base_spans(body, kind) for kind in _PATTERNS})
-    known = F.concat(*_PATTERNS)
     named = F.zip_with(_field_names(body), _spans(body, _FIELD, 2), lambda n, s: F.struct(n.alias("name"), s.alias("span")))
-    new = F.filter(
-        named,
-        lambda f: F.array_contains("field", f["name"])
-        & f["span"]["value"].rlike("[0-9]")
-        & ~F.exists(known, lambda k: (k["start"] < f["span"]["end"]) & (f["span"]["start"] < k["end"])),
-    )
-    spans = F.when(F.col("field").isNotNull(), F.transform(new, lambda f: f["span"]))
+    new = F.filter(named, lambda f: F.array_contains("field", f["name"]) & f["span"]["value"].rlike("[0-9]"))
+    apart = _apart_from(F.transform(new, lambda f: f["span"]), F.concat(*_PATTERNS))
+    spans = F.when(F.col("field").isNotNull(), apart)
     return out.withColumn("field", spans.otherwise(F.array().cast(_SPAN)))
 
 
@@ -174,6 +210,24 @@ def _mark(kind: str):
     return lambda s: F.struct(s["start"], s["end"], F.lit(f"[{kind.upper()}]").alias("mark"))
 
 
+def _replaced(wide: Column, spans: Column) -> Column:
+    """The text with its sorted ``spans`` replaced by their marks; ``wide`` has four bytes per character, to cut it anywhere at once."""
+
+    def cut(start: Column, end: Column) -> Column:
+        # the leading byte order mark is dropped again, and no other one
+        piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), piece), "UTF-32")
+
+    def pieces(ends: Column) -> Column:
+        def before(i: Column) -> Column:
+            return F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+
+        new = F.transform(spans, lambda s, i: F.when(s["start"] >= before(i), F.concat(cut(before(i), s["start"]), s["mark"])).otherwise(""))
+        return F.concat(F.array_join(new, ""), cut(F.element_at(ends, -1), (F.length(wide) / 4).cast("int")))
+
+    return bound(_running(F.transform(spans, lambda s: s["end"]), 0, F.greatest), pieces)
+
+
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace every identifier in the text by its kind in brackets, such as ``[EMAIL]``; other columns are unchanged.
 
@@ -182,21 +236,5 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     found = find_identifiers(documents.select(*[F.col(c).alias(f"_{c}") for c in documents.columns]), f"_{text}")
     body = F.col(f"_{text}")
     spans = F.array_sort(F.concat(*[F.transform(k, _mark(k)) for k in KINDS]))
-    # where the text goes on after the spans so far, and the pieces of the new text
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    merged = F.aggregate(
-        spans,
-        start,
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= acc["at"],
-                F.concat(acc["parts"], F.array(F.substring(body, acc["at"] + 1, s["start"] - acc["at"]), s["mark"])),
-            )
-            .otherwise(acc["parts"])
-            .alias("parts"),
-        ),
-        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(body, acc["at"] + 1, F.length(body))),
-    )
-    changed = F.when(F.size(spans) > 0, merged).otherwise(body)
+    changed = F.when(F.size(spans) > 0, bound(spans, lambda s: bound(F.encode(body, "UTF-32"), lambda wide: _replaced(wide, s)))).otherwise(body)
     return found.select(*[(changed if c == text else F.col(f"_{c}")).alias(c) for c in documents.columns])
