@@ -113,7 +113,7 @@ def _with_exact_text(typed: Column, exact: Column, dtype: DataType) -> Column:
     return typed
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
@@ -139,8 +139,8 @@ def parse_json_object(text: Column | str, schema: StructType) -> Column:
         whole = p["_corrupt"].isNull() & (p["end"] == mark) & p["v"].isNotNull()
         return F.when(whole, p["v"]).otherwise(again)
 
-    parsed = _bound(first, checked)
-    literal = _bound(parsed, lambda p: _bound(exact, lambda e: _with_exact_text(p, e, schema)))
+    parsed = bound(first, checked)
+    literal = bound(parsed, lambda p: bound(exact, lambda e: _with_exact_text(p, e, schema)))
     return F.when(t.rlike(_REWRITTEN), literal).otherwise(parsed)  # a row takes one of the branches
 
 
