@@ -13,7 +13,7 @@ often a word follows itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,10 +93,55 @@ def _features(rows: DataFrame, text: str) -> np.ndarray:
     return np.frombuffer(b"".join(found), np.float32).reshape(len(found), _WIDTH).astype(np.float64)
 
 
+def _minimise(slope: Callable[[np.ndarray], np.ndarray], width: int, steps: int, rate: float, decay: float) -> np.ndarray:
+    """Weights found by gradient steps of adaptive size; the last weight, the bias, does not decay."""
+    w = np.zeros(width)
+    first, second = np.zeros_like(w), np.zeros_like(w)
+    for step in range(1, steps + 1):
+        now = slope(w)
+        now[:-1] += decay * w[:-1]
+        first = 0.9 * first + 0.1 * now
+        second = 0.999 * second + 0.001 * now**2
+        w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    return w
+
+
+def estimate_prior(good: np.ndarray, rest: np.ndarray, folds: int = 4) -> float:
+    """The share of good texts among unlabelled ones, from features of trusted good and of unlabelled texts.
+
+    A model tells the two samples apart, each fold scored by one that did not see
+    it. Above any score limit there can't be fewer unlabelled texts than the good ones
+    among them, so the limit where the unlabelled are rarest, compared with the good
+    ones, gives the share. A margin for the sampling error keeps small tails from being chosen.
+    """
+    scores: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    for k in range(folds):
+        seen, new = ([x[np.arange(len(x)) % folds != k] for x in (good, rest)], [x[k::folds] for x in (good, rest)])
+        if not min(map(len, seen)):
+            return 0.5
+
+        def apart(w: np.ndarray, seen: list[np.ndarray] = seen) -> np.ndarray:
+            a, b = seen
+            return a.T @ (_sigmoid(a @ w) - 1) / len(a) + b.T @ _sigmoid(b @ w) / len(b)
+
+        w = _minimise(apart, good.shape[1], 200, 0.05, 1e-3)
+        for held, x in zip(scores, new, strict=True):
+            held.append(x @ w)
+    of_good, of_rest = (np.sort(np.concatenate(s)) for s in scores)
+    above_good = 1 - np.arange(len(of_good)) / len(of_good)
+    above_rest = 1 - np.searchsorted(of_rest, of_good) / len(of_rest)
+    margin = np.sqrt(1 / len(of_good)) + np.sqrt(1 / len(of_rest))
+    held = above_good > 2 * margin
+    if not held.any():
+        return 0.5
+    at = np.argmin((above_rest + margin)[held] / above_good[held])
+    return float(np.clip(above_rest[held][at] / above_good[held][at], 0.01, 0.99))
+
+
 def fit(
     positives: DataFrame,
     unlabelled: DataFrame,
-    prior: float,
+    prior: float | None = None,
     key: str = "doc_id",
     text: str = "text",
     steps: int = 600,
@@ -105,28 +150,27 @@ def fit(
 ) -> QualityModel:
     """Minimise the non-negative unbiased risk on bounded samples of both sides (``sampling.FIT_ROWS`` each).
 
-    ``prior`` is the share of good texts among the unlabelled ones. With no
-    positives or no unlabelled texts every text scores ``prior``.
+    ``prior`` is the share of good texts among the unlabelled ones; by default it is
+    estimated from the two samples (:func:`estimate_prior`). With no positives or no unlabelled texts every
+    text scores ``prior``, or one half.
     """
     good, rest = (_features(bounded_sample(side, key), text) for side in (positives, unlabelled))
     if not len(good) or not len(rest):
-        p = min(max(prior, 1e-6), 1 - 1e-6)
-        return QualityModel(np.zeros(_WIDTH), float(np.log(p / (1 - p))), np.zeros(_WIDTH), np.ones(_WIDTH), prior)
+        p = min(max(0.5 if prior is None else prior, 1e-6), 1 - 1e-6)
+        return QualityModel(np.zeros(_WIDTH), float(np.log(p / (1 - p))), np.zeros(_WIDTH), np.ones(_WIDTH), p)
     mean, scale = rest.mean(axis=0), rest.std(axis=0) + 0.01
     good, rest = (np.column_stack([(x - mean) / scale, np.ones(len(x))]) for x in (good, rest))
-    w = np.zeros(good.shape[1])
-    first, second = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, steps + 1):
+    prior = estimate_prior(good, rest) if prior is None else prior
+
+    def slope(w: np.ndarray) -> np.ndarray:
         p_good, p_rest = _sigmoid(good @ w), _sigmoid(rest @ w)
         # logistic loss: as good -log p, as bad -log(1 - p)
         as_bad = -np.log1p(-np.minimum(p_rest, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(p_good, 1 - 1e-12)).mean()
         bad_slope = rest.T @ p_rest / len(rest) - prior * (good.T @ p_good) / len(good)
         good_slope = prior * (good.T @ (p_good - 1)) / len(good)
-        slope = good_slope + bad_slope if as_bad >= 0 else -bad_slope
-        slope[:-1] += decay * w[:-1]
-        first = 0.9 * first + 0.1 * slope
-        second = 0.999 * second + 0.001 * slope**2
-        w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        return good_slope + bad_slope if as_bad >= 0 else -bad_slope
+
+    w = _minimise(slope, good.shape[1], steps, rate, decay)
     return QualityModel(w[:-1], float(w[-1]), mean, scale, prior)
 
 

@@ -47,10 +47,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     docs = table(spark, tables, "documents").select("doc_id", "text", held_out.alias("held_out"))
     learn = docs.where(~F.col("held_out"))
-    marks = table(spark, tables, "labels").where("quality is not null").select("doc_id", "quality").distinct()
-    marked = learn.join(marks, "doc_id")
-    prior = marked.agg(F.avg("quality")).first()[0]
-    model = quality.fit(marked.where("quality = 1"), learn.join(marks, "doc_id", "left_anti"), 0.5 if prior is None else prior)
+    good = table(spark, tables, "labels").where("quality = 1").select("doc_id").distinct()
+    model = quality.fit(learn.join(good, "doc_id"), learn.join(good, "doc_id", "left_anti"))
     scored = quality.score(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
