@@ -156,7 +156,9 @@ def test_base_scores_follow_token_counts(spark, monkeypatch):
     table = docs(spark, ["a b a", "A c", None, "new a", "new"])
     found = by_id(maxent.score(table, F.col("doc_id") < 3))
     # training tokens: a 3, b 1, c 1, ends 3
-    log = lambda n: np.log10((n + 0.1) / (8 + 0.1 * 5))
+    def log(n):
+        return np.log10((n + 0.1) / (8 + 0.1 * 5))
+
     want = {0: 2 * log(3) + log(1) + log(3), 1: log(3) + log(1) + log(3), 2: log(3), 3: log(0) + 2 * log(3), 4: log(0) + log(3)}
     assert {i: r.base_score for i, r in found.items()} == pytest.approx(want)
     assert [(found[i].n_tokens, found[i].n_known, found[i].held_out) for i in (0, 3, 4)] == [(4, 4, False), (3, 2, True), (2, 1, True)]
