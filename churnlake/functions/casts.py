@@ -25,12 +25,8 @@ LENIENT_INT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 LENIENT_DOUBLE_PATTERN = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
 # Strict integer: optional sign and digits, single underscores allowed between digits.
 STRICT_INT_PATTERN = r"^[+-]?\d+(_\d+)*$"
-# Strict double: decimal or exponent notation (underscores between digits allowed),
-# or nan / inf / infinity in any case.
-_DIGITS = r"\d+(_\d+)*"
-STRICT_DOUBLE_PATTERN = (
-    rf"^[+-]?((({_DIGITS})(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?|(?i:nan|inf|infinity))$"
-)
+# Strict double: as the lenient one, decimal or exponent notation, or nan / inf / infinity in any case.
+STRICT_DOUBLE_PATTERN = LENIENT_DOUBLE_PATTERN
 
 
 def trimmed(c: Column | str) -> Column:
@@ -59,10 +55,8 @@ def lenient_double(c: Column | str) -> Column:
 
 
 def strict_int_ok(c: Column | str) -> Column:
-    """True when the text converts strictly to a 32-bit integer."""
-    t = trimmed(c)
-    value = F.regexp_replace(t, "_", "").try_cast("int")
-    return F.coalesce(t.rlike(STRICT_INT_PATTERN) & value.isNotNull(), F.lit(False))
+    """True when the text is an integer, of any size."""
+    return F.coalesce(trimmed(c).rlike(STRICT_INT_PATTERN), F.lit(False))
 
 
 def strict_double_ok(c: Column | str) -> Column:
@@ -72,7 +66,7 @@ def strict_double_ok(c: Column | str) -> Column:
 
 
 def strict_int(c: Column | str) -> Column:
-    """Integer value of text accepted by :func:`strict_int_ok` (NULL otherwise)."""
+    """Integer value of text accepted by :func:`strict_int_ok` (NULL otherwise, and beyond 32 bits)."""
     t = trimmed(c)
     return F.when(strict_int_ok(c), F.regexp_replace(t, "_", "").try_cast("int"))
 
@@ -80,7 +74,7 @@ def strict_int(c: Column | str) -> Column:
 def strict_double(c: Column | str) -> Column:
     """Double value of text accepted by :func:`strict_double_ok` (NULL otherwise)."""
     t = trimmed(c)
-    return F.when(strict_double_ok(c), F.regexp_replace(t, "_", "").try_cast("double"))
+    return F.when(strict_double_ok(c), t.try_cast("double"))
 
 
 STRICT_CHECKS = {"int": strict_int_ok, "double": strict_double_ok}

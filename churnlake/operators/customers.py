@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.casts import LENIENT_CASTS, STRICT_CASTS, STRICT_CHECKS, lenient_double, lenient_int
+from churnlake.functions.casts import LENIENT_CASTS, STRICT_CASTS, STRICT_CHECKS, lenient_double, lenient_int, trimmed
 from churnlake.functions.jsontext import json_object, utf8_bytes
 from churnlake.operators.ordering import Key, ascending, first_by
 from churnlake.schemas import CUSTOMER_TYPES, SILVER_COLUMNS, SNAPSHOT_MESSAGE, SNAPSHOT_TYPES
@@ -39,27 +39,20 @@ def snapshot_failures(rows: DataFrame) -> DataFrame:
     return cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def first_snapshot_failure(rows: DataFrame) -> str | None:
-    """Name of the first column (in message order) holding an unconvertible value, if any.
+def failing_columns() -> Column:
+    """Names of a source row's columns that can't go into a snapshot message, in message order."""
+    return F.filter(F.array(*[F.when(~STRICT_CHECKS[kind](c), F.lit(c)) for c, kind in STRICT_FIELDS.items()]), lambda c: c.isNotNull())
 
-    One aggregate over the rows; only the per-column flags reach the driver.
-    """
-    flags = rows.agg(*[F.bool_or(~STRICT_CHECKS[k](F.col(c))).alias(c) for c, k in STRICT_FIELDS.items()]).first()
-    if flags is None:
-        return None
-    for c in STRICT_FIELDS:
-        if flags[c]:
-            return c
-    return None
+
+def _integer_text(c: str) -> Column:
+    """A valid integer of any size as JSON writes it: no plus sign, underscores or leading zeros."""
+    return F.regexp_replace(F.regexp_replace(trimmed(c), "_|^[+]", ""), "^(-?)0+(?=[0-9])", "$1")
 
 
 def snapshot_messages(rows: DataFrame) -> DataFrame:
     """One keyless message per row: ``key`` NULL, ``value`` the UTF-8 JSON object of the typed fields."""
-    fields = []
-    for f in SNAPSHOT_MESSAGE.fields:
-        kind = SNAPSHOT_TYPES[f.name]
-        c = STRICT_CASTS[kind](F.col(f.name)) if kind in STRICT_CASTS else F.col(f.name)
-        fields.append((f.name, c, f.dataType))
+    casts = {"int": _integer_text, "double": STRICT_CASTS["double"], "string": F.col}
+    fields = [(f.name, casts[SNAPSHOT_TYPES[f.name]](f.name), f.dataType) for f in SNAPSHOT_MESSAGE.fields]
     return rows.select(F.lit(None).cast("binary").alias("key"), utf8_bytes(json_object(fields)).alias("value"))
 
 
@@ -126,8 +119,12 @@ def _typed_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.min("price").alias("price"))
     )
+    # orders without a product keep out of the join, where they would all meet in one task
+    o = o.where(F.col("product_id").isNotNull()).join(p, "product_id", "left").unionByName(
+        o.where(F.col("product_id").isNull()).withColumn("price", F.lit(None).cast("double"))
+    )
     value = F.when((F.col("quantity") > 0) & F.col("price").isNotNull(), F.col("quantity") * F.col("price"))
-    return o.join(p, "product_id", "left").withColumn("value", value)
+    return o.withColumn("value", value)
 
 
 def product_order_stats(orders: DataFrame, products: DataFrame) -> DataFrame:

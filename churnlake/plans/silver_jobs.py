@@ -180,32 +180,28 @@ def dq_in_set(spark: SparkSession, tables: str) -> DataFrame:
     return _single_rule(silver(spark, tables), rule)
 
 
-def quality_results(spark: SparkSession, tables: str) -> DataFrame:
-    """The customer suite evaluated on silver (internal columns included)."""
-    return quality.validate(silver(spark, tables), quality.customer_suite().rules)
-
+def _validated(spark: SparkSession, tables: str, stop: bool) -> DataFrame:
+    path = f"{job_root(spark, 'reports')}/customers_validation"
+    return quality.validation_step(silver(spark, tables), quality.customer_suite(), path, stop)
 
-def silver_quality_suite(spark: SparkSession, tables: str) -> DataFrame:
-    """The thirteen customer rules on silver, with the JSON report written to the job folder."""
-    report = write_quality_report(spark, quality_results(spark, tables))
-    return report.select("rule_id", "column", "element_count", "missing_count", "evaluated_count", "unexpected_count", "status")
 
+def silver_quality_suite(spark: SparkSession, tables: str, stop: bool = False) -> DataFrame:
+    """The thirteen customer rules on silver, with the JSON report written to the job folder.
 
-def write_quality_report(spark: SparkSession, results: DataFrame) -> DataFrame:
-    """Write the rule results as a JSON report in a folder of this run and return them as written."""
-    path = f"{job_root(spark, 'reports')}/customers_validation"
-    quality.write_report(results, path)
-    return spark.read.schema(results.schema).json(path)
+    As a step of a workflow, with ``stop`` on, it ends in failure when a rule fails.
+    """
+    report = _validated(spark, tables, stop)
+    return report.select("rule_id", "column", "element_count", "missing_count", "evaluated_count", "unexpected_count", "status")
 
 
 def dq_report(spark: SparkSession, tables: str) -> DataFrame:
     """Failed rules of the customer suite with their arguments and counts; the full results go to the JSON report."""
-    return quality.failed_rules(write_quality_report(spark, quality_results(spark, tables)))
+    return quality.failed_rules(_validated(spark, tables, stop=False))
 
 
-def dq_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """The suite verdict: success and the failed rule ids (the step itself is stopped by ``quality.enforce``)."""
-    return quality.verdict(quality_results(spark, tables))
+def dq_gate(spark: SparkSession, tables: str, stop: bool = False) -> DataFrame:
+    """The suite verdict: success and the failed rule ids. With ``stop`` on the step ends in failure unless all is well."""
+    return quality.verdict(_validated(spark, tables, stop))
 
 
 def conditional_time_rules(df: DataFrame, variant: str) -> DataFrame:

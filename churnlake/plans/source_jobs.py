@@ -18,8 +18,9 @@ SELECT {lenient_int_sql('customer_id')} AS customer_id, {lenient_int_sql('age')}
 FROM customer_rows
 """
 
-_STRICT_INT = "regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?\\d+(_\\d+)*$') AND TRY_CAST(replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '_', '') AS INTEGER) IS NOT NULL"
-_STRICT_DOUBLE = "regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?(((\\d+(_\\d+)*)(\\.(\\d+(_\\d+)*)?)?|\\.\\d+(_\\d+)*)([eE][+-]?\\d+(_\\d+)*)?|(?i:nan|inf|infinity))$')"
+_TRIMMED = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_STRICT_INT = rf"regexp_matches({_TRIMMED}, '^[+-]?\d+(_\d+)*$')"
+_STRICT_DOUBLE = rf"regexp_matches({_TRIMMED}, '^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$')"
 
 SNAPSHOT_FAILURES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column, {c} AS value, count(*)::BIGINT AS rows FROM customer_rows "
@@ -147,18 +148,3 @@ def dq_unique(spark: SparkSession, tables: str) -> DataFrame:
     rule = quality.Rule("order_id", "unique", "id", mostly=1.0)
     res = quality.validate(read_table(spark, tables, "order_rows"), [rule])
     return res.select("column", "element_count", "missing_count", "evaluated_count", "unexpected_count", "status")
-
-
-def customer_snapshot_publish(spark: SparkSession, tables: str) -> DataFrame:
-    """Validate every source customer row, then publish it as a keyless JSON snapshot message.
-
-    Fails with an error naming the first unconvertible column, before any
-    message is sent. Returns the published messages (topic, key, value).
-    """
-    from churnlake.plans.lake_jobs import publish_customer_snapshots
-    from churnlake.sources.topics import TopicLog, read_topics
-    from churnlake.workspace import job_root
-
-    log = TopicLog(path=f"{job_root(spark, 'snapshot_topic')}/log")
-    publish_customer_snapshots(read_table(spark, tables, "customer_rows"), log)
-    return read_topics(spark, log).select("topic", "key", "value")

@@ -42,7 +42,7 @@ def test_lenient_casts(spark):
     [
         ("42", True, True),
         (" -7 ", True, True),
-        ("1_000", True, True),
+        ("1_000", True, False),
         ("31.9", False, True),
         ("1e3", False, True),
         ("nan", False, True),
@@ -51,7 +51,7 @@ def test_lenient_casts(spark):
         (None, False, False),
         ("n/a", False, False),
         ("1__0", False, False),
-        ("99999999999", False, True),
+        ("99999999999", True, True),
     ],
 )
 def test_strict_checks(spark, text, int_ok, double_ok):

@@ -85,7 +85,10 @@ def test_price_history_across_offset_slices(spark):
     # Slices of 7 offsets against one slice holding everything: the same history.
     small = changes.price_history(events, slice_offsets=7)
     whole = changes.price_history(events, slice_offsets=1 << 40)
-    key = lambda df: sorted(map(tuple, df.collect()), key=repr)
+
+    def key(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
     assert key(small) == key(whole)
     assert len(key(whole)) > 10
 

@@ -2,6 +2,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlake.plans import lake_jobs
 from churnlake.sources.csvfiles import read_csv_text, write_csv_text
@@ -23,28 +24,40 @@ def _files(spark, scratch, rows):
     return {"customers": path}
 
 
-def test_chain_lands_every_row(spark, scratch):
-    out = lake_jobs.customer_ingest_chain(
-        spark,
-        _files(spark, scratch, GOOD),
-        TableStore(location=os.path.join(scratch, "tables")),
-        TopicLog(path=os.path.join(scratch, "log")),
-        os.path.join(scratch, "bronze"),
-        os.path.join(scratch, "ck"),
-    ).collect()
-    assert len(out) == 3
+def _sender(path):
+    """Writes messages where the landing job looks for topic records."""
+    extra = {"topic": F.lit("crm_customers"), "partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
+    return lambda messages: messages.withColumns(extra).write.parquet(path)
+
+
+BAD = [
+    ("9", "31.9", "PL", "Male", "1", "1", "1", "0"),
+    ("10", "31", "PL", "Male", "1_0", "", "1", None),
+]
+
+
+def test_chain_lands_convertible_rows_and_sets_the_others_aside(spark, scratch):
+    log = os.path.join(scratch, "log")
+    large = ("8", "-0099999999999", "PL", "Male", "1", "1", "1", "0")
+    files = _files(spark, scratch, GOOD + BAD + [large])
+    out = lake_jobs.customer_ingest_chain(spark, files, TableStore(location=os.path.join(scratch, "tables")), TopicLog(path=log), scratch, _sender(log)).collect()
     rows = sorted(out, key=lambda r: r.customer_id)
+    assert len(rows) == 4
     assert rows[0].customer_id == "007" and rows[0].age == 41 and rows[0].total_orders == 1000
     assert math.isnan(rows[0].annual_income_usd) and rows[0].avg_order_value == 100.0 and rows[0].country is None
     assert rows[1] == rows[2] and rows[1].age == 30 and rows[1].annual_income_usd == 40000.5
+    assert rows[3].age is None and rows[3].total_orders == 1  # beyond 32 bits
+    aside = {r.customer_id: r for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert {k: r.failing for k, r in aside.items()} == {"9": ["age"], "10": ["annual_income_usd", "total_orders", "churn"]}
+    assert tuple(aside["9"])[:8] == BAD[0]
 
 
-def test_publish_stops_before_sending(spark, scratch):
-    bad = GOOD + [("9", "31.9", "PL", "Male", "1", "1", "1", "0")]
-    log = TopicLog(path=os.path.join(scratch, "log"))
+def test_strict_publishing_stops_before_sending(spark, scratch):
+    rows = spark.createDataFrame(GOOD + BAD, COLUMNS)
     with pytest.raises(lake_jobs.SnapshotRejected, match="age"):
-        lake_jobs.publish_customer_snapshots(spark.createDataFrame(bad, COLUMNS), log)
-    assert not os.path.exists(log.path)
+        lake_jobs.publish_customer_snapshots(rows, _sender(f"{scratch}/log"), f"{scratch}/quarantine", strict=True)
+    assert not os.path.exists(f"{scratch}/log")
+    assert lake_jobs.publish_customer_snapshots(spark.createDataFrame(GOOD, COLUMNS), _sender(f"{scratch}/log"), f"{scratch}/quarantine", strict=True)
 
 
 def test_seed_load_replaces_and_keeps_text(spark, scratch):
@@ -69,15 +82,3 @@ def test_snapshot_slices_cover_every_row_once(spark, data_dir):
     counts = [df.where(p).count() for p in preds]
     assert sum(counts) == df.count()
     assert max(counts[:-2]) < 0.4 * df.count()
-
-
-def test_file_log_offsets_keep_increasing(spark, scratch):
-    from churnlake.sources.topics import publish, read_topics
-
-    log = TopicLog(path=os.path.join(scratch, "log"))
-    msgs = spark.range(50).selectExpr("CAST(NULL AS BINARY) AS key", "CAST(CAST(id AS STRING) AS BINARY) AS value").repartition(3)
-    publish(msgs, log, "t")
-    publish(msgs, log, "t")
-    rows = read_topics(spark, log, ["t"]).collect()
-    assert len(rows) == 100
-    assert len({(r.partition, r.offset) for r in rows}) == 100

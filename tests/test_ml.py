@@ -79,7 +79,10 @@ def test_split_is_exact_and_stable(spark, data_dir):
     assert n_test == math.ceil(0.2 * n)
     assert sum(counts.values()) == n
     b = stratified_split(frame.repartition(3), "churn")
-    key = lambda df: sorted(map(tuple, df.collect()), key=repr)
+
+    def key(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
     assert key(a) == key(b)
 
 
