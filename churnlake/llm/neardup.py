@@ -3,12 +3,18 @@
 Every distinct text gets MinHash labels for several tries. Texts that share a
 label prefix in some trie are candidates; the prefix is shortened until pairs
 at the similarity limit share one with the target recall. Candidates are then
-compared exactly on their shingle sets. Copies of a text are compared once,
-and groups too large for one task are compared in tiles.
+compared exactly on their shingle sets. Copies of a text are compared once.
+
+Texts that merely share boilerplate can chain up into one large group. Where a
+group outgrows a task, its texts get full-length labels in as many tries as the
+recall needs, and only texts that share one of those are compared. Texts that
+are all alike share nearly every label; such a group is compared as a whole, in
+tiles, if that reads fewer words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +34,10 @@ RECALL = 0.995
 #: A task compares texts of about this many words, and this many texts, with each other.
 TILE_WORDS, TILE_TEXTS = 500_000, 2_000
 
-_SEEDS = mix(np.arange(1, TREES * LABEL_LENGTH + SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Tries needed for the target recall when texts must share all labels of one.
+FULL_TREES = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**LABEL_LENGTH))
+
+_SEEDS = mix(np.arange(1, FULL_TREES * LABEL_LENGTH + SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -64,10 +73,9 @@ def _row_key(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
-def _sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
+def _sketch(documents: DataFrame, key: str, text: str, trees: int, depth: int) -> DataFrame:
     """Per document its row key, text key, number of words and one hashed label prefix per trie."""
-    depth = prefix_length()
-    names = ["row", "id", "text_key", "n_words", *[f"p{t}" for t in range(TREES)]]
+    names = ["row", "id", "text_key", "n_words", *[f"p{t}" for t in range(trees)]]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +83,7 @@ def _sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
                 words = split_words(*utf8(batch.column(2).slice(a, b - a)), WORD_BYTES)
                 runs, bounds = shingles(words)
                 columns = [text_keys(words).view(np.int64), np.diff(words.bounds)]
-                for tree in range(TREES):
+                for tree in range(trees):
                     prefix = np.full(b - a, tree, np.uint64)
                     for level in range(depth):
                         seed = _SEEDS[SHINGLE_WORDS + tree * LABEL_LENGTH + level]
@@ -108,13 +116,20 @@ def _common_shingles(sets: list[np.ndarray], rows: int) -> np.ndarray:
     return common
 
 
-def _compare(keys: np.ndarray, sets: list[np.ndarray], first: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each text in a tile, and the smallest key it is linked with, directly or through others."""
+def _compare(
+    keys: np.ndarray, sets: list[np.ndarray], first: np.ndarray, same: bool, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each text in a tile, and the smallest key it is linked with, directly or through others.
+
+    Texts that agree in a column of ``earlier`` are compared elsewhere.
+    """
     order = np.argsort(~first, kind="stable")
     rows = int(first.sum())
     sizes = np.array([len(sets[i]) for i in order], np.float32)
     common = _common_shingles([sets[i] for i in order], rows)
     linked = common >= SIMILARITY * (sizes[:rows, None] + sizes - common) - 1e-3
+    for label in earlier[order].T:
+        linked &= label[:rows, None] != label
     if same:
         np.fill_diagonal(linked, False)
     else:
@@ -137,7 +152,7 @@ def _compare(keys: np.ndarray, sets: list[np.ndarray], first: np.ndarray, same:
 
 
 def _compare_tiles(table: pa.Table) -> pa.Table:
-    """Exact comparison of all tiles in a table of (text_key, group, low, high, block, text)."""
+    """Exact comparison of all tiles in a table of (text_key, group, low, high, block, earlier, text)."""
     texts = table.column("text").combine_chunks()
     sets: list[np.ndarray] = []
     found: list[np.ndarray] = []
@@ -148,6 +163,8 @@ def _compare_tiles(table: pa.Table) -> pa.Table:
         sets += [np.unique(runs[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)]
     keys = table.column("text_key").to_numpy()
     group, low, high, block = (table.column(c).to_numpy() for c in ("group", "low", "high", "block"))
+    earlier = table.column("earlier").combine_chunks()
+    label_at, labels = earlier.offsets.to_numpy(), earlier.values.to_numpy()
     # repeated rows count once
     rows = np.flatnonzero(np.concatenate(found) == keys)
     order = rows[np.lexsort((keys[rows], high[rows], low[rows], group[rows]))]
@@ -160,12 +177,57 @@ def _compare_tiles(table: pa.Table) -> pa.Table:
     for part in np.split(order, np.flatnonzero(np.diff(cuts)) + 1):
         if len(part) > 1:
             same = bool(low[part[0]] == high[part[0]])
-            links, root = _compare(keys[part], [sets[i] for i in part], block[part] == low[part[0]], same)
+            known = labels[label_at[part][:, None] + np.arange(label_at[part[0] + 1] - label_at[part[0]])]
+            links, root = _compare(keys[part], [sets[i] for i in part], block[part] == low[part[0]], same, known)
             out.append((keys[part], root, links))
     columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
     return pa.table(columns, ["text_key", "root", "links"])
 
 
+def _size() -> list[Column]:
+    """The words of a group, and the blocks it is cut into so that two of them fit one task."""
+    blocks = F.ceil(F.greatest(F.sum("n_words") / TILE_WORDS, F.count("*") / TILE_TEXTS))
+    return [F.sum("n_words").alias("words"), blocks.alias("blocks")]
+
+
+def _branches(documents: DataFrame, members: DataFrame, key: str, text: str, folder: str) -> DataFrame:
+    """Members of large groups by the full labels they share, for groups in which that takes less reading.
+
+    ``members`` has the texts of those groups with the size of each group. A
+    result row is a text in one branch of a trie; ``earlier`` holds its labels in
+    the tries before, by which pairs that meet in several branches count once.
+    """
+    bodies = documents.join(members.select("row"), _row_key(key, text) == F.col("row"), "left_semi")
+    labels = F.array(*[f"p{t}" for t in range(FULL_TREES)]).alias("labels")
+    sketch = _sketch(bodies, key, text, FULL_TREES, LABEL_LENGTH).select("text_key", labels).dropDuplicates(["text_key"])
+    members.join(sketch, "text_key").write.parquet(f"{folder}/labels")
+    members = documents.sparkSession.read.parquet(f"{folder}/labels")
+
+    leaves = members.select("group", "text_key", "n_words", F.posexplode("labels").alias("tree", "label"))
+    leaves = leaves.groupBy("group", "tree", "label").agg(*_size(), F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("texts"))
+    # of branches with the same texts the first one is enough
+    leaves = leaves.where("n > 1").groupBy("group", "texts", "n", "words", "blocks").agg(F.min(F.struct("tree", "label")).alias("at"))
+    leaves.select("group", "at.*", "words", "blocks").write.parquet(f"{folder}/branches")
+    leaves = documents.sparkSession.read.parquet(f"{folder}/branches")
+    whole = members.groupBy("group").agg(F.first(F.col("words") * F.col("blocks")).alias("whole"))
+    cost = whole.join(leaves.groupBy("group").agg(F.sum(F.col("words") * F.col("blocks")).alias("cost")), "group", "left")
+    cheaper = cost.where(F.coalesce("cost", F.lit(0)) < F.col("whole")).select("group")
+
+    placed = members.select("group", "row", "text_key", "n_words", "labels", F.posexplode("labels").alias("tree", "label"))
+    placed = placed.join(leaves.select("group", "tree", "label", "blocks"), ["group", "tree", "label"])
+    # a group without any branch has no links; it stays in the list, without a text
+    placed = cheaper.join(placed, "group", "left")
+    return placed.select(
+        "row",
+        "text_key",
+        "n_words",
+        F.xxhash64("group", "tree", "label").alias("branch"),
+        "blocks",
+        F.slice("labels", F.lit(1), F.col("tree")).alias("earlier"),
+        "group",
+    )
+
+
 def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document the class of similar texts it belongs to.
 
@@ -184,7 +246,7 @@ def _classes(documents: DataFrame, key: str, text: str) -> DataFrame:
     """What ``similar_texts`` returns, with each document's row key and the ``root`` its class has in common."""
     spark = documents.sparkSession
     root = job_root(spark, "similar_texts")
-    _sketch(documents, key, text).write.parquet(f"{root}/sketch")
+    _sketch(documents, key, text, TREES, prefix_length()).write.parquet(f"{root}/sketch")
     sketch = spark.read.parquet(f"{root}/sketch")
     prefixes = [f"p{t}" for t in range(TREES)]
     texts = sketch.where("text_key is not null").groupBy("text_key")
@@ -198,21 +260,24 @@ def _classes(documents: DataFrame, key: str, text: str) -> DataFrame:
     groups = connected_components(edges, f"{root}/candidates").toDF("text_key", "group")
 
     members = texts.select("text_key", "row", "n_words").join(groups, "text_key")
-    sizes = members.groupBy("group").agg(
-        F.ceil(F.greatest(F.sum("n_words") / TILE_WORDS, F.count("*") / TILE_TEXTS)).alias("blocks"),
-        F.sum("n_words").alias("words"),
-    )
-    sizes.write.parquet(f"{root}/sizes")
-    sizes = spark.read.parquet(f"{root}/sizes")
-    bundles = sizes.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0] // TILE_WORDS + 1
-    tiles = members.join(sizes, "group").withColumn("block", F.pmod("text_key", "blocks"))
+    members = members.join(members.groupBy("group").agg(*_size()), "group")
+    members.write.parquet(f"{root}/members")
+    members = spark.read.parquet(f"{root}/members")
+    tiles = members.select("row", "text_key", "n_words", "group", "blocks", F.array().cast("array<long>").alias("earlier"))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        _branches(documents, large, key, text, root).write.parquet(f"{root}/split")
+        split = spark.read.parquet(f"{root}/split")
+        tiles = tiles.join(split.select("group").distinct(), "group", "left_anti").select(*tiles.columns)
+        tiles = tiles.union(split.where("row is not null").drop("group").select(*[F.col("branch" if c == "group" else c) for c in tiles.columns]))
+    bundles = tiles.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] // TILE_WORDS + 1
     bodies = documents.select(_row_key(key, text).alias("row"), F.col(text).alias("text"))
-    tiles = bodies.join(tiles.select("row", "text_key", "group", "blocks", "block"), "row")
+    tiles = bodies.join(tiles.withColumn("block", F.pmod("text_key", "blocks")).drop("n_words"), "row")
     tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     # small groups share a task, a tile of a large group has its own
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(bundles))).otherwise(F.xxhash64("group", "low", "high"))
-    tiles = tiles.select("text_key", "group", "low", "high", "block", "text", task.alias("task"))
+    tiles = tiles.select("text_key", "group", "low", "high", "block", "earlier", "text", task.alias("task"))
     compared = tiles.groupBy("task").applyInArrow(_compare_tiles, "text_key long, root long, links long")
     compared.write.parquet(f"{root}/compared")
     compared = spark.read.parquet(f"{root}/compared")

@@ -78,6 +78,27 @@ def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in neardup.similar_texts(docs(spark, texts)).collect()} == {(0, 14)}
 
 
+def test_boilerplate_does_not_link_texts(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "TILE_TEXTS", 20)
+    rng = np.random.default_rng(3)
+    shared = [f"s{i}" for i in range(120)]
+    texts = [[*shared, *(f"w{w}" for w in rng.integers(0, 10**6, 80))] for _ in range(150)]
+    texts += [[*t[:cut], "changed", *t[cut + 1 :]] for t, cut in zip(texts[:30], rng.integers(0, 200, 30), strict=True)]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert sum(links) == 60
+
+    read = []
+    compare = neardup._branches
+    monkeypatch.setattr(neardup, "_branches", lambda *args: read.append(compare(*args)) or read[-1])
+    found = by_id(neardup.similar_texts(docs(spark, [" ".join(t) for t in texts])))
+    assert [found[i].n_links for i in range(len(texts))] == links
+    assert [found[i].class_id for i in range(150, 180)] == list(range(30))
+    # all texts form one group, but only few of them meet
+    sizes = [r["count"] for r in read[0].groupBy("branch").count().collect()]
+    assert sum(n * n for n in sizes) < len(texts) ** 2 / 5
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # made-up addresses, numbers and keys
     keys = "".join(f' token = "{hashlib.sha1(str(i).encode()).hexdigest()}"' for i in range(5))
