@@ -190,37 +190,35 @@ def _size() -> list[Column]:
     return [F.sum("n_words").alias("words"), blocks.alias("blocks")]
 
 
-def _branches(documents: DataFrame, members: DataFrame, key: str, text: str, folder: str) -> DataFrame:
-    """Members of large groups by the full labels they share, for groups in which that takes less reading.
+def _branches(members: DataFrame, folder: str) -> DataFrame:
+    """Texts of large groups by the full labels they share, for groups in which that takes less reading.
 
     ``members`` has the texts of those groups with the size of each group. A
     result row is a text in one branch of a trie; ``earlier`` holds its labels in
     the tries before, by which pairs that meet in several branches count once.
     """
-    bodies = documents.join(members.select("row"), _row_key(key, text) == F.col("row"), "left_semi")
     labels = F.array(*[f"p{t}" for t in range(FULL_TREES)]).alias("labels")
-    sketch = _sketch(bodies, key, text, FULL_TREES, LABEL_LENGTH).select("text_key", labels).dropDuplicates(["text_key"])
-    members.join(sketch, "text_key").write.parquet(f"{folder}/labels")
-    members = documents.sparkSession.read.parquet(f"{folder}/labels")
+    sketch = _sketch(members, "text_key", "text", FULL_TREES, LABEL_LENGTH).select(F.col("id").alias("text_key"), labels)
+    once = members.drop("text").dropDuplicates(["text_key"])
+    sketch.dropDuplicates(["text_key"]).join(once, "text_key").write.parquet(f"{folder}/labels")
+    members = members.sparkSession.read.parquet(f"{folder}/labels")
 
     leaves = members.select("group", "text_key", "n_words", F.posexplode("labels").alias("tree", "label"))
     leaves = leaves.groupBy("group", "tree", "label").agg(*_size(), F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("texts"))
     # of branches with the same texts the first one is enough
     leaves = leaves.where("n > 1").groupBy("group", "texts", "n", "words", "blocks").agg(F.min(F.struct("tree", "label")).alias("at"))
     leaves.select("group", "at.*", "words", "blocks").write.parquet(f"{folder}/branches")
-    leaves = documents.sparkSession.read.parquet(f"{folder}/branches")
+    leaves = members.sparkSession.read.parquet(f"{folder}/branches")
     whole = members.groupBy("group").agg(F.first(F.col("words") * F.col("blocks")).alias("whole"))
     cost = whole.join(leaves.groupBy("group").agg(F.sum(F.col("words") * F.col("blocks")).alias("cost")), "group", "left")
     cheaper = cost.where(F.coalesce("cost", F.lit(0)) < F.col("whole")).select("group")
 
-    placed = members.select("group", "row", "text_key", "n_words", "labels", F.posexplode("labels").alias("tree", "label"))
+    placed = members.select("group", "text_key", "labels", F.posexplode("labels").alias("tree", "label"))
     placed = placed.join(leaves.select("group", "tree", "label", "blocks"), ["group", "tree", "label"])
     # a group without any branch has no links; it stays in the list, without a text
     placed = cheaper.join(placed, "group", "left")
     return placed.select(
-        "row",
         "text_key",
-        "n_words",
         F.xxhash64("group", "tree", "label").alias("branch"),
         "blocks",
         F.slice("labels", F.lit(1), F.col("tree")).alias("earlier"),
@@ -261,18 +259,20 @@ def _classes(documents: DataFrame, key: str, text: str) -> DataFrame:
 
     members = texts.select("text_key", "row", "n_words").join(groups, "text_key")
     members = members.join(members.groupBy("group").agg(*_size()), "group")
-    members.write.parquet(f"{root}/members")
+    # the one time that all texts move; candidates are few beside them, but too many to broadcast
+    bodies = documents.select(_row_key(key, text).alias("row"), F.col(text).alias("text"))
+    bodies.join(members.hint("merge"), "row").drop("row").write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
-    tiles = members.select("row", "text_key", "n_words", "group", "blocks", F.array().cast("array<long>").alias("earlier"))
+    tiles = members.select("text_key", "n_words", "text", "group", "blocks", F.array().cast("array<long>").alias("earlier"))
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        _branches(documents, large, key, text, root).write.parquet(f"{root}/split")
+        _branches(large, root).write.parquet(f"{root}/split")
         split = spark.read.parquet(f"{root}/split")
         tiles = tiles.join(split.select("group").distinct(), "group", "left_anti").select(*tiles.columns)
-        tiles = tiles.union(split.where("row is not null").drop("group").select(*[F.col("branch" if c == "group" else c) for c in tiles.columns]))
+        split = split.select("text_key", F.col("branch").alias("group"), "blocks", "earlier")
+        tiles = tiles.union(members.select("text_key", "n_words", "text").join(split, "text_key"))
     bundles = tiles.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] // TILE_WORDS + 1
-    bodies = documents.select(_row_key(key, text).alias("row"), F.col(text).alias("text"))
-    tiles = bodies.join(tiles.withColumn("block", F.pmod("text_key", "blocks")).drop("n_words"), "row")
+    tiles = tiles.withColumn("block", F.pmod("text_key", "blocks"))
     tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     # small groups share a task, a tile of a large group has its own
