@@ -105,6 +105,51 @@ def daily_history(silver: DataFrame) -> DataFrame:
     )
 
 
+_WEEK_MS = 7 * _DAY_MS
+#: 1970-01-05, the first Monday of epoch time.
+_FIRST_MONDAY_MS = 4 * _DAY_MS
+
+
+def cohort_retention(silver: DataFrame) -> DataFrame:
+    """How many customers of each starting week are still there, and not churned, in every later week.
+
+    Weeks start on Monday, 00:00 UTC. A customer starts in the week of their
+    first version; untimed versions are left out. Customers count as retained in a
+    week if :func:`current_state` over the versions up to its end has them with a
+    churn other than 1. Weeks in which no customer has a version are left out.
+
+    As in :func:`daily_history`, the last version of a week gives the change since
+    the one before. Past the sum of those changes per starting week, the data
+    have one row for each pair of weeks.
+    """
+    week = F.floor((F.col("ts_ms") - _FIRST_MONDAY_MS) / F.lit(_WEEK_MS)).cast("bigint")
+    timed = silver.where(F.col("ts_ms").isNotNull()).withColumn("week", week)
+    last = first_by(timed, ["customer_id", "week"], LATEST_FIRST, keep=["op", "churn"])
+    kept = ~F.col("op").eqNullSafe("d") & ~F.col("churn").eqNullSafe(1)
+    by_customer = Window.partitionBy("customer_id")
+    in_turn = by_customer.orderBy("week")
+    states = last.select("customer_id", "week", kept.cast("int").alias("kept"))
+    changes = states.select(
+        F.min("week").over(by_customer).alias("cohort"), "week", (F.col("kept") - F.lag("kept", 1, 0).over(in_turn)).alias("change")
+    )
+    per_week = changes.groupBy("cohort", "week").agg(F.sum("change").alias("change"), F.count("*").alias("customers"))
+    cohorts = per_week.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "change"))).alias("changes"),
+        F.max(F.when(F.col("week") == F.col("cohort"), F.col("customers"))).alias("customers"),
+    )
+    all_weeks = F.array_distinct(F.flatten(F.collect_list(F.map_keys("changes")).over(Window.partitionBy())))
+    grid = cohorts.withColumn("weeks", all_weeks).withColumn("week", F.explode("weeks")).where("week >= cohort")
+    so_far = Window.partitionBy("cohort").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    retained = F.sum(F.coalesce(F.try_element_at("changes", F.col("week")), F.lit(0))).over(so_far)
+    return grid.withColumn("retained", retained).select(
+        (F.col("cohort") * _WEEK_MS + _FIRST_MONDAY_MS).alias("cohort_start_ms"),
+        (F.col("week") - F.col("cohort")).cast("int").alias("weeks_since"),
+        "customers",
+        "retained",
+        (F.col("retained") / F.col("customers")).alias("retention_rate"),
+    )
+
+
 def _typed_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order rows typed leniently, with their product's smallest price and their value."""
     o = orders.distinct().select(

@@ -74,6 +74,24 @@ SELECT days.day * 86400000 AS day_start_ms, count(here) AS customers,
 FROM days LEFT JOIN present ON days.day = present.day GROUP BY days.day
 """
 
+COHORT_RETENTION_SQL = """
+WITH timed AS (SELECT *, floor((ts_ms - 345600000) / 604800000.0)::BIGINT AS own_week FROM customer_versions WHERE ts_ms IS NOT NULL),
+     weeks AS (SELECT DISTINCT own_week AS week FROM timed),
+     cohorts AS (SELECT customer_id, min(own_week) AS cohort FROM timed GROUP BY customer_id),
+     ranked AS (
+       SELECT week, customer_id, churn, op, row_number() OVER (
+         PARTITION BY week, customer_id
+         ORDER BY ts_ms DESC, age ASC NULLS FIRST, country ASC NULLS FIRST, gender ASC NULLS FIRST,
+                  annual_income_usd ASC NULLS FIRST, total_orders ASC NULLS FIRST,
+                  avg_order_value ASC NULLS FIRST, churn ASC NULLS FIRST, op ASC NULLS FIRST) AS rn
+       FROM weeks JOIN timed ON own_week <= week),
+     states AS (SELECT cohort, week, op IS DISTINCT FROM 'd' AND churn IS DISTINCT FROM 1 AS kept
+                FROM ranked JOIN cohorts USING (customer_id) WHERE rn = 1)
+SELECT cohort * 604800000 + 345600000 AS cohort_start_ms, (week - cohort)::INT AS weeks_since, count(*) AS customers,
+       count(*) FILTER (WHERE kept) AS retained, count(*) FILTER (WHERE kept) / count(*) AS retention_rate
+FROM states GROUP BY cohort, week
+"""
+
 NON_NULL_RATIO_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column, CASE WHEN count(*) = 0 THEN NULL ELSE "
     f"count(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if c in ('annual_income_usd', 'avg_order_value') else ''}) / count(*) END AS ratio "
@@ -220,3 +238,8 @@ def conditional_time_rules(df: DataFrame, variant: str) -> DataFrame:
 def churn_daily_history(spark: SparkSession, tables: str) -> DataFrame:
     """Customer base and churn rate at the end of every day."""
     return customers.daily_history(silver(spark, tables))
+
+
+def churn_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers of each starting week are still retained in every later week."""
+    return customers.cohort_retention(silver(spark, tables))

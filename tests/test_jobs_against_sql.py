@@ -14,6 +14,7 @@ CASES = [
     (silver_jobs.dedup_key_time, silver_jobs.DEDUP_KEY_TIME_SQL),
     (silver_jobs.customer_current_state, silver_jobs.CURRENT_STATE_SQL),
     (silver_jobs.churn_daily_history, silver_jobs.DAILY_HISTORY_SQL),
+    (silver_jobs.churn_cohort_retention, silver_jobs.COHORT_RETENTION_SQL),
     (silver_jobs.non_null_ratio, silver_jobs.NON_NULL_RATIO_SQL),
     (silver_jobs.label_cardinality, silver_jobs.LABEL_CARDINALITY_SQL),
     (silver_jobs.dq_between, silver_jobs.AGE_RANGE_RULE_SQL),
