@@ -305,5 +305,6 @@ def one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     first = _classes(documents, key, text).where(F.col("id").eqNullSafe(F.col("class_id")))
     kept = first.groupBy("root").agg(F.min("row").alias("_row")).select("_row")
-    rows = documents.withColumn("_row", _row_key(key, text))
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)
+    # packed, as a document may have a column of any name
+    rows = documents.select(_row_key(key, text).alias("_row"), F.struct(*documents.columns).alias("document"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select("document.*")

@@ -67,6 +67,8 @@ def test_texts_with_missing_or_repeated_ids_are_kept(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = [(r.doc_id, (r.text or "")[:2]) for r in neardup.one_of_each(table).collect()]
     assert sorted(found, key=str) == [(5, "c0"), (5, "d0"), (None, ""), (None, "a0"), (None, "b0")]
+    clashing = table.where("doc_id = 6").selectExpr("doc_id", "text", "'mine' AS _row", "1 AS document")
+    assert [tuple(r)[2:] for r in neardup.one_of_each(clashing).collect()] == [("mine", 1)]
     links = neardup.similar_texts(table)
     assert links.count() == len(rows) and links.where("n_links = 1").count() == 5
 
