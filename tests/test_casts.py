@@ -65,3 +65,15 @@ def test_casts_stay_in_codegen(spark):
     df = spark.range(10).select(F.col("id").cast("string").alias("t"))
     plan = df.select(lenient_int("t"), lenient_double("t"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_plain_numbers_convert_directly(spark):
+    """Numbers in their usual form are told by the text as it stands, before any step for the rarer forms."""
+    cases = [("999999999", 999999999), ("2147483647", 2147483647), ("9999999999", None), ("42\n", 42), ("4 2", None)]
+    df = spark.createDataFrame(cases, "t string, want int")
+    assert df.where(~lenient_int("t").eqNullSafe(F.col("want"))).count() == 0
+    doubles = [("36434.84", 36434.84), ("0.1234567890123456", 0.1234567890123456), ("5.", 5.0), ("1.2.3", None)]
+    df = spark.createDataFrame(doubles, "t string, want double")
+    assert df.where(~lenient_double("t").eqNullSafe(F.col("want"))).count() == 0
+    for cast in (lenient_int, lenient_double):
+        assert "CASE WHEN RLIKE(t," in str(cast("t")).replace("rlike", "RLIKE")
