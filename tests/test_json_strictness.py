@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnlake.functions.jsontext import is_json, json_row, parse_json_object
+from churnlake.functions.jsontext import _REWRITTEN, is_json, json_row, parse_json_object
 from churnlake.operators.refine import flatten_typed
 from churnlake.schemas import SILVER
 from churnlake.sources.bronze import parse_bronze_lines, read_bronze_lines
@@ -50,6 +50,14 @@ def test_every_number_keeps_its_literal_text(spark, number):
     assert spark.createDataFrame([(text,)], "t string").select(parse_json_object("t", StructType.fromDDL("a string")).alias("p")).first().p.a == number
 
 
+def test_a_lone_zero_after_the_point_needs_no_second_parse(spark):
+    numbers = ["62.0", "0.0", "-0.0", "9999999.0", "10000000.0", "62.00", "62.10"]
+    rows = spark.createDataFrame([(x, '{"a": %s}' % x) for x in numbers], "x string, t string")
+    parsed = parse_json_object("t", StructType.fromDDL("a string"))["a"]
+    got = {r.x: (r.a, r.again) for r in rows.select("x", parsed.alias("a"), F.col("t").rlike(_REWRITTEN).alias("again")).collect()}
+    assert got == {x: (x, i > 3) for i, x in enumerate(numbers)}
+
+
 def test_an_object_is_parsed_once(spark):
     """The parser stands in the plan a fixed number of times, however many fields are read."""
     schema = StructType.fromDDL(", ".join(f"f{i} string" for i in range(40)))
